@@ -105,12 +105,12 @@ def test_made_up_file(spark, tmp_path):
     paths = D.validate_files(files, str(tmp_path / "v"))
     summary = spark.read.parquet(paths["files"]).collect()[0]
     assert (summary.verdict, summary.data_rows, summary.quarantined_rows) == ("ok", 2, 3)
-    data = spark.read.parquet(paths["data"]).orderBy("line_no").collect()
+    data = C.read_rows(spark, paths, C.DATA).orderBy("line_no").collect()
     assert [r.line_no for r in data] == [2, 7]
     assert data[0].NAME == 'say "hi", x'
     assert data[0].HourlyDewPointTemperature is None and data[0].HourlyAltimeterSetting == ""
     assert data[0].HourlyDryBulbTemperature == "10"
-    q = spark.read.parquet(paths["quarantine"]).orderBy("line_no").collect()
+    q = C.read_rows(spark, paths, C.QUARANTINE).orderBy("line_no").collect()
     assert [r.line_no for r in q] == [4, 5, 6]
 
 

@@ -81,21 +81,19 @@ def filter_links(links: DataFrame, suffix: str = STATION_SUFFIX) -> DataFrame:
 
 
 def sample_links(candidates: DataFrame, n: Column | int = 10, seed: int = 0,
-                 per: str = "year") -> DataFrame:
+                 per: str = "year", draw: str | None = None) -> DataFrame:
     """Exactly ``min(n, candidates)`` entries per group, drawn uniformly without replacement.
 
     Each candidate gets a seeded hash of its identity as a random rank; the lowest ``n`` ranks
     of each group are drawn. The draw depends on the seed and the data only, never on
-    partitioning, and each group's top-``n`` is computed with a window group limit.
+    partitioning, and each group's top-``n`` is computed with a window group limit. With
+    ``draw`` set, the 1-based draw order is kept in that column.
     """
     n_col = F.lit(n) if isinstance(n, int) else n
     rank = F.xxhash64(F.lit(seed), F.col("page_id"), F.col("pos"), F.col("href"))
     w = Window.partitionBy(per).orderBy(rank, F.col("pos"))
-    return (
-        candidates.withColumn("_draw", F.row_number().over(w))
-        .where(F.col("_draw") <= n_col)
-        .drop("_draw")
-    )
+    drawn = candidates.withColumn("_draw", F.row_number().over(w)).where(F.col("_draw") <= n_col)
+    return drawn.withColumnRenamed("_draw", draw) if draw else drawn.drop("_draw")
 
 
 def file_urls(links: DataFrame, targets: DataFrame) -> DataFrame:

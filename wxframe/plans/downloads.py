@@ -75,9 +75,9 @@ def validate_files(files: DataFrame, out_dir: str, keys: list[str] | None = None
     verdicts = C.file_verdicts(files, keys + ["name"])
     lines = C.file_lines(verdicts, keys + ["name"]).where(F.col("kind") != C.HEADER)
     rows = C.as_records(lines, keys, extra=["kind", "reason", "line"])
-    rows.write.mode("overwrite").partitionBy("kind").parquet(f"{out}/rows")
+    paths = C.write_rows(rows, f"{out}/rows")
     spark = files.sparkSession
-    written = spark.read.parquet(f"{out}/rows").groupBy(*keys).agg(
+    written = C.read_rows(spark, paths).groupBy(*keys).agg(
         F.count_if(F.col("kind") == C.DATA).alias("data_rows"),
         F.count_if(F.col("kind") == C.QUARANTINE).alias("quarantined_rows"),
     )
@@ -87,8 +87,7 @@ def validate_files(files: DataFrame, out_dir: str, keys: list[str] | None = None
         F.coalesce("quarantined_rows", F.lit(0)).alias("quarantined_rows"),
     )
     summary.write.mode("overwrite").parquet(f"{out}/files")
-    return {"rows": f"{out}/rows", "data": f"{out}/rows/kind={C.DATA}",
-            "quarantine": f"{out}/rows/kind={C.QUARANTINE}", "files": f"{out}/files"}
+    return {**paths, "files": f"{out}/files"}
 
 
 def station_files(downloads: DataFrame) -> DataFrame:

@@ -128,3 +128,24 @@ def as_records(lines: DataFrame, keys: list[str], extra: list[str] | None = None
         *[F.get(F.col("cells"), i).alias(c) for i, c in enumerate(S.COLUMNS)],
         *keys, "line_no", *(extra or []),
     )
+
+
+def write_rows(rows: DataFrame, path: str) -> dict[str, str]:
+    """Write parsed lines in one pass, one folder per ``kind``; return where and how to read them.
+
+    The schema is kept with the paths so that a kind with no rows reads back as empty.
+    """
+    rows.write.mode("overwrite").partitionBy("kind").parquet(path)
+    return {"rows": path, "rows_schema": rows.schema.json(),
+            "data": f"{path}/kind={DATA}", "quarantine": f"{path}/kind={QUARANTINE}"}
+
+
+def read_rows(spark, paths: dict[str, str], kind: str | None = None) -> DataFrame:
+    """Read rows written by :func:`write_rows`, optionally only those of one kind."""
+    import json
+
+    from pyspark.sql import types as T
+
+    schema = T.StructType.fromJson(json.loads(paths["rows_schema"]))
+    df = spark.read.schema(schema).parquet(paths["rows"])
+    return df if kind is None else df.where(F.col("kind") == kind).drop("kind")

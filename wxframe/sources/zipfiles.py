@@ -72,11 +72,22 @@ def archive_members(archives: DataFrame, with_content: bool = False) -> DataFram
     return rows.mapInPandas(fn, MEMBER_SCHEMA)
 
 
+def _filesystem(uri: str):
+    """A pyarrow filesystem and path for a folder given as a plain path or a URI."""
+    import re
+
+    import pyarrow.fs as pafs
+
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + re.sub(r"^file:/*", "", uri)
+    if "://" in uri:
+        return pafs.FileSystem.from_uri(uri)
+    return pafs.LocalFileSystem(), uri
+
+
 def _write_archives(out_dir: str):
     def write(batches):
-        import pyarrow.fs as pafs
-
-        fs, root = pafs.FileSystem.from_uri(out_dir) if "://" in out_dir else (pafs.LocalFileSystem(), out_dir)
+        fs, root = _filesystem(out_dir.rstrip("/"))
         fs.create_dir(root, recursive=True)
         current = None
         zf = stream = tmp = None
