@@ -57,14 +57,35 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return None
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _order(v):
+    return (repr(_coarse(v)), repr(v))
+
+
 def rows_of(df):
-    return sorted((norm(r) for r in df.collect()), key=repr)
+    return sorted((norm(r) for r in df.collect()), key=_order)
+
+
+def close(a, b) -> bool:
+    """Equal, with floats compared to a relative tolerance of 1e-9."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def duck_rows(sql: str, folder: str, tables=("observations",)):
@@ -73,7 +94,7 @@ def duck_rows(sql: str, folder: str, tables=("observations",)):
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return sorted((norm(r) for r in con.execute(sql).fetchall()), key=repr)
+    return sorted((norm(r) for r in con.execute(sql).fetchall()), key=_order)
 
 
 def assert_same(spark_df, sql: str, folder: str, tables=("observations",)):
@@ -81,4 +102,11 @@ def assert_same(spark_df, sql: str, folder: str, tables=("observations",)):
     want = duck_rows(sql, folder, tables)
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
-        assert a == b, (a, b)
+        assert close(a, b), (a, b)
+
+
+def assert_rows_close(got, want):
+    """Two sorted row lists from :func:`rows_of` are equal up to float tolerance."""
+    assert len(got) == len(want), (len(got), len(want))
+    for a, b in zip(got, want):
+        assert close(a, b), (a, b)

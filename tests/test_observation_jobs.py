@@ -41,3 +41,13 @@ CASES = [
 def test_matches_sql(spark, tables, scale, name, job, sql):
     folder = tables(scale)
     assert_same(job(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_added_jobs(spark, tables, scale):
+    folder = tables(scale)
+    assert_same(O.station_year_coverage(spark, folder), Q.STATION_YEAR_COVERAGE, folder)
+    assert_same(O.series_rows(spark, folder), Q.SERIES_ROWS, folder)
+    rows = O.series_rows(spark, folder).collect()
+    keys = [(r.lat, r.lon, r.ts) for r in rows]
+    assert keys == sorted(keys)

@@ -6,7 +6,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, rows_of
+from conftest import assert_rows_close, assert_same, rows_of
 from wxframe.plans import archives as AR
 from wxframe.plans import downloads as D
 from wxframe.plans import listings as LJ
@@ -60,7 +60,7 @@ def test_observation_file_stream_restart(spark, tables, tmp_path):
                                   "download_id bigint, name string, content binary")
     paths = D.validate_files(batch, str(tmp_path / "batch"))
     want = rows_of(AR.monthly_from_records(C.read_rows(spark, paths, C.DATA)))
-    assert got == want
+    assert_rows_close(got, want)
     assert len(os.listdir(watch)) < len(good)
 
 
@@ -69,8 +69,8 @@ def test_file_streams_equal_batch(spark, tables, scale, tmp_path):
     folder = tables(scale)
     out = str(tmp_path / "arch")
     SF.stream_archive_refresh(spark, f"{folder}/archives.parquet", out, str(tmp_path / "c1"))
-    assert rows_of(SF.read_archive_refresh(spark, out)) == rows_of(
-        AR.analyze_archives(spark, folder, str(tmp_path / "a")))
+    assert_rows_close(rows_of(SF.read_archive_refresh(spark, out)),
+                      rows_of(AR.analyze_archives(spark, folder, str(tmp_path / "a"))))
 
     out = str(tmp_path / "val")
     SF.stream_validate(spark, f"{folder}/downloads.parquet", out, str(tmp_path / "c2"))

@@ -32,8 +32,8 @@ def _col(c: Column | str) -> Column:
 def to_number(c: Column | str) -> Column:
     """The cell as a double, or NULL when it is not finite decimal text."""
     t = F.trim(_col(c))
-    v = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    return F.when(F.abs(v) < F.lit(_INF), v)
+    v = t.try_cast("double")
+    return F.when(t.rlike(NUMBER_PATTERN) & (F.abs(v) < F.lit(_INF)), v)
 
 
 def is_flagged(c: Column | str) -> Column:

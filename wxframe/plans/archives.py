@@ -15,7 +15,7 @@ from wxframe import schema as S
 from wxframe.functions.numbers import to_number
 from wxframe.sources import stationcsv as C
 from wxframe.sources import zipfiles as Z
-from wxframe.sources.tables import read_table, work_dir
+from wxframe.sources.tables import read_table, spread, work_dir
 
 MEMBER_KEYS = ["archive_id", "archive", "member"]
 
@@ -62,7 +62,7 @@ def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unpack(archives: DataFrame, out_dir: str) -> dict[str, str]:
     """Extract all archives once: write members (with bytes) and the unreadable archives."""
     out = out_dir.rstrip("/")
-    Z.archive_members(archives, with_content=True).write.mode("overwrite").parquet(f"{out}/unpacked")
+    Z.archive_members(spread(archives), with_content=True).write.mode("overwrite").parquet(f"{out}/unpacked")
     spark = archives.sparkSession
     unpacked = spark.read.parquet(f"{out}/unpacked")
     unpacked.where(~F.col("readable")).select("archive_id", "archive", "error").write.mode(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wxframe.functions.names import archive_name
 from wxframe.sources import stationcsv as C
 from wxframe.sources import zipfiles as Z
-from wxframe.sources.tables import read_table, work_dir
+from wxframe.sources.tables import read_table, spread, work_dir
 
 SUMMARY_COLUMNS = ["download_id", "name", "verdict", "data_rows", "quarantined_rows"]
 
@@ -98,7 +98,7 @@ def station_files(downloads: DataFrame) -> DataFrame:
 def validate_station_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate every status-200 fetch; returns the per-file verdicts it wrote."""
     out = out_dir or work_dir(spark, "validated")
-    paths = validate_files(station_files(_downloads(spark, tables_dir)), out)
+    paths = validate_files(spread(station_files(_downloads(spark, tables_dir))), out)
     return spark.read.parquet(paths["files"]).select(*SUMMARY_COLUMNS)
 
 

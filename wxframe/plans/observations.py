@@ -19,14 +19,14 @@ from wxframe.operators import aggregates as A
 from wxframe.operators import geo as G
 from wxframe.operators import quality as Q
 from wxframe.operators import readings as R
-from wxframe.sources.tables import read_table, work_dir
+from wxframe.sources.tables import read_table, spread, work_dir
 
 WIND_AND_TEMPERATURE = ("temperature", "wind")
 
 
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The observation records without header rows."""
-    return R.drop_header_rows(read_table(spark, tables_dir, "observations"))
+    """The observation records without header rows, spread over the cluster's cores."""
+    return spread(R.drop_header_rows(read_table(spark, tables_dir, "observations")))
 
 
 def _labels(measures: Sequence[str]) -> list[str]:
@@ -207,7 +207,8 @@ def duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.late_reports(observations(spark, tables_dir))
+    """Storage order comes from the scan itself, so the rows are not spread first."""
+    return Q.late_reports(R.drop_header_rows(read_table(spark, tables_dir, "observations")))
 
 
 def report_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,3 +230,15 @@ def approx_locations_per_month(spark: SparkSession, tables_dir: str) -> DataFram
 def approx_location_mean_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     long = location_long(observations(spark, tables_dir), S.HOURLY_COLUMNS)
     return Q.approx_quantiles(long)
+
+
+def series_rows(spark: SparkSession, tables_dir: str,
+                tokens: Sequence[str] = S.DEFAULT_TOKENS) -> DataFrame:
+    """The location series as flat rows (lat, lon, ts, raw text), range-partitioned and sorted."""
+    measures = R.select_measures(tokens)
+    return A.series_rows(R.project_readings(observations(spark, tables_dir), measures))
+
+
+def station_year_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and calendar year: the share of the year's hours with a dry-bulb number."""
+    return Q.station_year_coverage(observations(spark, tables_dir))

@@ -215,3 +215,17 @@ SELECT lat, lon, series FROM ({MONTHLY_SERIES}) s
 HEATMAP_FROM_MONTHLY_SERIES = HEATMAP_LAYER
 
 ANALYZE_OBSERVATIONS = HEATMAP_LAYER
+
+STATION_YEAR_COVERAGE = f"""
+SELECT STATION, year(strptime(DATE, '%Y-%m-%dT%H:%M:%S')) AS year, count(*) AS rows,
+       count(DISTINCT CASE WHEN {DRY} IS NOT NULL THEN date_trunc('hour', strptime(DATE, '%Y-%m-%dT%H:%M:%S')) END)
+           AS hours_with_reading,
+       CAST(24 * date_diff('day', make_date(year(strptime(DATE, '%Y-%m-%dT%H:%M:%S')), 1, 1),
+                                  make_date(year(strptime(DATE, '%Y-%m-%dT%H:%M:%S')) + 1, 1, 1)) AS BIGINT) AS hours_in_year,
+       count(DISTINCT CASE WHEN {DRY} IS NOT NULL THEN date_trunc('hour', strptime(DATE, '%Y-%m-%dT%H:%M:%S')) END)
+           / (24 * date_diff('day', make_date(year(strptime(DATE, '%Y-%m-%dT%H:%M:%S')), 1, 1),
+                                    make_date(year(strptime(DATE, '%Y-%m-%dT%H:%M:%S')) + 1, 1, 1))) AS coverage
+FROM {ROWS} o GROUP BY 1, 2
+"""
+
+SERIES_ROWS = PROJECT_READINGS
