@@ -149,3 +149,35 @@ def read_rows(spark, paths: dict[str, str], kind: str | None = None) -> DataFram
     schema = T.StructType.fromJson(json.loads(paths["rows_schema"]))
     df = spark.read.schema(schema).parquet(paths["rows"])
     return df if kind is None else df.where(F.col("kind") == kind).drop("kind")
+
+
+def read_observations(spark, path: str, check_header: bool = True) -> DataFrame:
+    """Station CSV files under ``path`` read by Spark's CSV source with the fixed layout.
+
+    Every cell is read as text (no type inference). With ``check_header`` the first line of
+    each file must name the 125 columns in order, or the read fails; a header repeated inside
+    a file comes through as a row and is removed by ``drop_header_rows``. Empty and missing
+    cells are NULL, and a short row is padded with NULLs instead of shifting cells.
+    """
+    return (
+        spark.read.schema(S.OBSERVATION_SCHEMA)
+        .option("header", True)
+        .option("enforceSchema", not check_header)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
+def write_observations(obs: DataFrame, path: str) -> None:
+    """Write observation records as station CSV files: a header line, every cell quoted.
+
+    Blanks around values are kept (report types such as ``SOD  `` carry trailing blanks).
+    """
+    (obs.select(*S.COLUMNS).write.mode("overwrite").option("header", True)
+     .option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
