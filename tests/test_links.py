@@ -101,3 +101,42 @@ def test_sample_links_job(spark, tables, scale):
     for y, c in by_year.items():
         d = [(r.page_id, r.pos, r.href) for r in drawn if r.year == y]
         assert len(d) == min(10, len(c)) and set(d) <= c and len(set(d)) == len(d)
+
+
+def _page(hrefs):
+    return "<html>" + "".join(f'<a href="{h}">{h}</a>' for h in hrefs) + "</html>"
+
+
+def test_listing_history_jobs(spark, tables, tmp_path):
+    # Invented listings: year 2022 fetched three times (one failure), 2023 once, 2024 only as 404.
+    import datetime as dt
+
+    import shutil
+
+    folder = tables("sf0.1")
+    work = tmp_path / "tables"
+    work.mkdir()
+    for t in ("targets", "downloads"):
+        shutil.copy(f"{folder}/{t}.parquet", work / f"{t}.parquet")
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [
+        (1, 2022, "u", t0, 200, _page(["A.csv", "B.csv", "B.csv", "x.CSV"])),
+        (2, 2022, "u", t0 + dt.timedelta(days=1), 503, None),
+        (3, 2022, "u", t0 + dt.timedelta(days=2), 200, _page(["B.csv", "C.csv", "D.csv?v=1", "C.csv"])),
+        (4, 2023, "u", t0, 200, _page(["E.csv"])),
+        (5, 2024, "u", t0, 404, "<html>not found</html>"),
+    ]
+    spark.createDataFrame(rows, "page_id bigint, year int, url string, fetched_at timestamp_ntz, status int, html string") \
+        .write.parquet(str(work / "listings.parquet"))
+    new = sorted(tuple(r) for r in LJ.new_links_between_fetches(spark, str(work)).collect())
+    assert new == [(2022, 3, 1, "C.csv")]
+    status = {r.year: tuple(r)[1:] for r in LJ.listing_status_by_year(spark, str(work)).collect()}
+    assert status[2022] == (3, 2, t0 + dt.timedelta(days=2), 3, 2)
+    assert status[2023] == (1, 1, t0, 1, 1)
+    assert status[2024] == (1, 0, None, 0, 0)
+    assert status[2019] == (0, 0, None, 0, 0)
+    missing = {(r.year, r.href): (r.attempts, r.last_status) for r in LJ.missing_station_files(spark, str(work)).collect()}
+    assert set(missing) == {(2022, "B.csv"), (2022, "C.csv"), (2023, "E.csv")}
+    assert all(v == (0, None) for v in missing.values())
+    drawn = LJ.sample_links(spark, str(work), seed=3).collect()
+    assert sorted((r.year, r.href) for r in drawn) == [(2022, "B.csv"), (2022, "C.csv"), (2022, "C.csv"), (2023, "E.csv")]
