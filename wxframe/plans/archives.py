@@ -92,22 +92,24 @@ def read_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def parse_members(unpacked: DataFrame, out_dir: str) -> dict[str, str]:
     """Validate the station members and write kept rows and quarantined members and lines.
 
-    A member whose first line is not the header is quarantined whole (line 1). In accepted
-    members, header repeats and empty lines are dropped, and lines with another cell count or
-    an invalid DATE are quarantined with their line number and reason.
+    A member whose first line is not the header is rejected whole (its ``file`` row, line 1,
+    carries the reason). In accepted members, header repeats and empty lines are dropped, and
+    lines with another cell count or an invalid DATE are quarantined with their line number and
+    reason. Each member is split once.
     """
     out = out_dir.rstrip("/")
     members = Z.station_members(unpacked).where(F.col("content").isNotNull())
     verdicts = C.file_verdicts(members, MEMBER_KEYS)
-    lines = C.file_lines(verdicts, MEMBER_KEYS, drop_empty=True).where(F.col("kind") != C.HEADER)
-    paths = C.write_rows(C.as_records(lines, MEMBER_KEYS, extra=["kind", "reason", "line"]), f"{out}/rows")
-    rejected = verdicts.where(F.col("verdict") == "bad_header").select(
-        *MEMBER_KEYS, F.lit(1).alias("line_no"),
-        F.lit("first line is not the station header").alias("reason"),
-        F.get(F.col("lines"), 0).alias("line"),
-    )
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
-    return {**paths, "rejected": f"{out}/rejected"}
+    lines = C.file_rows(verdicts, MEMBER_KEYS, drop_empty=True).where(F.col("kind") != C.HEADER)
+    paths = C.write_rows(C.as_records(lines, MEMBER_KEYS, extra=["verdict", "kind", "reason", "line"]),
+                         f"{out}/rows")
+    return paths
+
+
+def rejected_members(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Members rejected for a bad header: ``archive_id, archive, member, line_no, reason, line``."""
+    files = C.read_rows(spark, paths, C.FILE)
+    return files.where(F.col("verdict") != "ok").select(*MEMBER_KEYS, "line_no", "reason", "line")
 
 
 def monthly_from_records(records: DataFrame, measure: str = S.DRY_BULB) -> DataFrame:
@@ -158,7 +160,7 @@ def archive_observation_summary(spark: SparkSession, tables_dir: str, out_dir: s
         F.bool_and("readable").alias("readable"),
         F.count_if(F.col("readable") & ~F.col("member").contains("/") & F.col("member").endswith(".csv")).alias("members"),
     )
-    rejected = spark.read.parquet(paths["rejected"]).groupBy("archive_id").agg(F.count(F.lit(1)).alias("rejected"))
+    rejected = rejected_members(spark, paths).groupBy("archive_id").agg(F.count(F.lit(1)).alias("rejected"))
     rows = C.read_rows(spark, paths).groupBy("archive_id").agg(
         F.count_if(F.col("kind") == C.DATA).alias("rows"),
         F.count_if(F.col("kind") == C.QUARANTINE).alias("quarantined"),

@@ -65,28 +65,29 @@ def validate_files(files: DataFrame, out_dir: str, keys: list[str] | None = None
     """Validate station files and write data rows, quarantined lines and per-file verdicts.
 
     ``files`` holds ``download_id, name, content`` (or ``keys`` plus ``name, content``). Writes
-    ``rows/kind=data`` (125 string columns plus keys and line number), ``rows/kind=quarantine``
-    (the same columns plus ``reason`` and the raw ``line``) and ``files`` (verdict and counts).
-    A file with a bad header never reaches the data rows. The lines are parsed once: the
-    verdict table is computed from the written rows.
+    ``rows/kind=data`` (125 string columns plus keys, ``file_name`` and line number),
+    ``rows/kind=quarantine`` (the same plus ``reason`` and the raw ``line``), ``rows/kind=file``
+    (one row per file with its verdict) and ``files`` (verdict and counts per file). A file with
+    a bad header never reaches the data rows. Each body is read and split once: the verdict
+    table is computed from the written rows.
     """
     keys = keys or ["download_id"]
     out = out_dir.rstrip("/")
-    verdicts = C.file_verdicts(files, keys + ["name"])
-    lines = C.file_lines(verdicts, keys + ["name"]).where(F.col("kind") != C.HEADER)
-    rows = C.as_records(lines, keys, extra=["kind", "reason", "line"])
-    paths = C.write_rows(rows, f"{out}/rows")
+    named = files.withColumnRenamed("name", "file_name")
+    verdicts = C.file_verdicts(named, keys + ["file_name"])
+    lines = C.file_rows(verdicts, keys + ["file_name"]).where(F.col("kind") != C.HEADER)
+    paths = C.write_rows(C.as_records(lines, keys + ["file_name"], extra=["verdict", "kind", "reason", "line"]),
+                         f"{out}/rows")
     spark = files.sparkSession
-    written = C.read_rows(spark, paths).groupBy(*keys).agg(
+    written = C.read_rows(spark, paths)
+    per_file = written.groupBy(*keys).agg(
+        F.max_by("file_name", F.col("kind") == C.FILE).alias("name"),
+        F.max_by("verdict", F.col("kind") == C.FILE).alias("verdict"),
         F.count_if(F.col("kind") == C.DATA).alias("data_rows"),
         F.count_if(F.col("kind") == C.QUARANTINE).alias("quarantined_rows"),
     )
-    summary = verdicts.select(*keys, "name", "verdict").join(written, keys, "left").select(
-        *keys, "name", "verdict",
-        F.coalesce("data_rows", F.lit(0)).alias("data_rows"),
-        F.coalesce("quarantined_rows", F.lit(0)).alias("quarantined_rows"),
-    )
-    summary.write.mode("overwrite").parquet(f"{out}/files")
+    per_file.select(*keys, "name", "verdict", "data_rows", "quarantined_rows").write.mode(
+        "overwrite").parquet(f"{out}/files")
     return {**paths, "files": f"{out}/files"}
 
 

@@ -26,7 +26,7 @@ CELL_PATTERN = r'(?:^|,)("(?:[^"]|"")*+"(?=,|$)|[^,]*)'
 LINE_BREAK = r"\r?\n"
 HEADER_LINE = '"' + '","'.join(S.COLUMNS) + '"'
 
-DATA, HEADER, QUARANTINE = "data", "header", "quarantine"
+DATA, HEADER, QUARANTINE, FILE = "data", "header", "quarantine", "file"
 
 
 def header_array() -> Column:
@@ -106,20 +106,29 @@ def file_verdicts(files: DataFrame, keys: list[str], content: str = "content") -
     )
 
 
-def file_lines(verdicts: DataFrame, keys: list[str], drop_empty: bool = False) -> DataFrame:
-    """Lines after the header of accepted files: keys, ``line_no`` (from 1), kind, reason, cells, line.
+def file_rows(verdicts: DataFrame, keys: list[str], drop_empty: bool = False) -> DataFrame:
+    """One pass over each file: a ``file`` row carrying its verdict, then its later lines.
 
-    Header repeats are kept with kind 'header' so callers can count or drop them. With
-    ``drop_empty`` empty lines are skipped instead of being quarantined.
+    The ``file`` row holds the first line (line 1); a file with a bad header contributes only
+    that row, and an empty file a ``file`` row with no line. Later lines of accepted files get
+    the kinds of :func:`line_kind`. With ``drop_empty`` empty later lines are skipped.
+    Columns: keys, ``verdict``, ``line_no``, ``kind``, ``reason``, ``cells``, ``line``.
     """
-    ok = verdicts.where(F.col("verdict") == "ok")
-    lines = ok.select(*keys, F.posexplode("lines").alias("pos", "line")).where(F.col("pos") > 0)
+    chosen = F.when(F.col("verdict") == "ok", F.col("lines")).otherwise(F.slice("lines", 1, 1))
+    rows = verdicts.select(*keys, "verdict", F.posexplode_outer(chosen).alias("pos", "line"))
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
     if drop_empty:
-        lines = lines.where(F.col("line") != F.lit(""))
-    cells = parse_cells(F.col("line"))
-    lines = lines.select(*keys, (F.col("pos") + 1).cast("int").alias("line_no"), "line", cells.alias("cells"))
+        rows = rows.where(first | (F.col("line") != F.lit("")))
+    rows = rows.select(*keys, "verdict", (F.coalesce(F.col("pos"), F.lit(0)) + 1).cast("int").alias("line_no"),
+                       "line", parse_cells(F.col("line")).alias("cells"), first.alias("_first"))
     kind, reason = line_kind(F.col("cells"))
-    return lines.select(*keys, "line_no", kind.alias("kind"), reason.alias("reason"), "cells", "line")
+    return rows.select(
+        *keys, "verdict", "line_no",
+        F.when(F.col("_first"), F.lit(FILE)).otherwise(kind).alias("kind"),
+        F.when(F.col("_first") & (F.col("verdict") != "ok"), F.lit("first line is not the station header"))
+        .when(~F.col("_first"), reason).alias("reason"),
+        "cells", "line",
+    )
 
 
 def as_records(lines: DataFrame, keys: list[str], extra: list[str] | None = None) -> DataFrame:
