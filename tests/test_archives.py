@@ -112,3 +112,64 @@ def test_read_archives_lines(spark, tables, scale, tmp_path):
     got = [(r.archive_id, r.member, r.line_no, r.line)
            for r in AR.read_archives(spark, folder, str(tmp_path / "r")).collect()]
     assert sorted(got) == sorted(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_archive_summary_matches_python(spark, tables, scale, tmp_path):
+    folder = tables(scale)
+    want = {}
+    for aid, name, _, _, content in current(stored_archives(folder)).values():
+        members = py_members(content)
+        if members is None:
+            want[name] = (aid, False, 0, 0, 0, 0, 0, 0)
+            continue
+        read = rejected = rows = quarantined = 0
+        stations, months = set(), set()
+        for member, body in members:
+            if "/" in member or not member.endswith(".csv"):
+                continue
+            read += 1
+            lines = py_lines(body)
+            if not lines or py_cells(lines[0]) != list(S.COLUMNS):
+                rejected += 1
+                continue
+            for line in lines[1:]:
+                if line == "":
+                    continue
+                c = py_cells(line)
+                if c == list(S.COLUMNS):
+                    continue
+                if len(c) != 125 or not valid_date(c[1]):
+                    quarantined += 1
+                else:
+                    rows += 1
+                    stations.add(c[0])
+                    months.add(c[1][:7])
+        want[name] = (aid, True, read, rejected, rows, quarantined, len(stations), len(months))
+    got = {r.archive: tuple(r)[1:] for r in AR.archive_observation_summary(spark, folder, str(tmp_path / "s")).collect()}
+    assert got == want
+
+
+def test_ingest_packs_sampled_latest_fetches(spark, tables, tmp_path):
+    from wxframe.plans import ingest as I
+    from wxframe.plans import listings as LJ
+
+    folder = tables("sf0.1")
+    out = tmp_path / "zips"
+    manifest = I.ingest_year_archives(spark, folder, str(out), seed=11).collect()
+    drawn = LJ.sample_links(spark, folder, seed=11).collect()
+    targets = {r.year: r for r in spark.read.parquet(f"{folder}/targets.parquet").collect()}
+    con = duckdb.connect()
+    fetched = {u: (d, b) for u, d, b in con.execute(f"""
+        SELECT url, arg_max(download_id, (fetched_at, download_id)), arg_max(content, (fetched_at, download_id))
+        FROM '{folder}/downloads.parquet' WHERE status = 200 GROUP BY url""").fetchall()}
+    want = {}
+    for r in drawn:
+        url = targets[r.year].listing_url + r.href
+        if url in fetched:
+            want[(r.year, r.href.rsplit("/", 1)[-1])] = url
+    assert {(r.year, r.member): r.url for r in manifest} == want
+    for r in manifest:
+        with zipfile.ZipFile(out / r.archive) as z:
+            assert z.read(r.member) == fetched[r.url][1]
+            assert r.bytes == len(fetched[r.url][1])
