@@ -35,7 +35,7 @@ def stored_archives(folder):
 def py_members(content):
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as z:
-            return [(i.filename, z.read(i)) for i in z.infolist() if not i.is_dir()]
+            return [(i.filename, z.read(i)) for i in z.infolist()]
     except Exception:
         return None
 

@@ -48,12 +48,13 @@ def is_star(c: Column | str) -> Column:
 def cell_kind(c: Column | str) -> Column:
     """Classify a cell as one of ``KINDS``; case matters."""
     t = F.trim(_col(c))
+    # The kinds exclude each other, so the literal ones are tested before the patterns.
     return (
         F.when(t.isNull() | (t == F.lit("")), F.lit("empty"))
-        .when(to_number(c).isNotNull(), F.lit("number"))
-        .when(t.rlike(FLAGGED_PATTERN), F.lit("flagged"))
         .when(t == F.lit("*"), F.lit("star"))
         .when(t == F.lit("T"), F.lit("trace"))
         .when(t == F.lit("VRB"), F.lit("variable"))
+        .when(to_number(c).isNotNull(), F.lit("number"))
+        .when(t.rlike(FLAGGED_PATTERN), F.lit("flagged"))
         .otherwise(F.lit("other"))
     )

@@ -37,7 +37,7 @@ def _members(batches, with_content: bool):
             base = {"archive_id": row.archive_id, "archive": row.archive, "year": row.year}
             try:
                 with zipfile.ZipFile(io.BytesIO(row.content)) as z:
-                    infos = [i for i in z.infolist() if not i.is_dir()]
+                    infos = z.infolist()
                     if not infos:
                         out.append({**base, "member": None, "bytes": None, "readable": True,
                                     "error": None, "content": None})
