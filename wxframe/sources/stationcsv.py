@@ -20,9 +20,11 @@ from wxframe import schema as S
 from wxframe.functions.times import is_valid_date
 
 BOM = "\ufeff"
-# One cell, with the comma before it: a complete quoted cell (possessive, so a broken quote
+# One cell with the comma before it: a complete quoted cell (possessive, so a broken quote
 # cannot backtrack) that ends at a comma or the end of the line, or else any run of non-commas.
-CELL_PATTERN = r'(?:^|,)("(?:[^"]|"")*+"(?=,|$)|[^,]*)'
+# Lines are matched with a comma put in front, so no match is ever empty (the regex engine
+# would otherwise step over the separator after an empty first cell).
+CELL_PATTERN = r',("(?:[^"]|"")*+"(?=,|$)|[^,]*)'
 LINE_BREAK = r"\r?\n"
 HEADER_LINE = '"' + '","'.join(S.COLUMNS) + '"'
 
@@ -58,7 +60,7 @@ def _unquote(cell: Column) -> Column:
 
 def parse_cells(line: Column) -> Column:
     """The cells of one CSV line as ``array<string>``; bare empty cells are NULL."""
-    raw = F.regexp_extract_all(line, F.lit(CELL_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL_PATTERN), 1)
     return F.transform(raw, _unquote)
 
 
