@@ -119,11 +119,11 @@ def packable(downloads: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def pack(members: DataFrame, out_dir: str) -> DataFrame:
+def pack(members: DataFrame, out_dir: str, extra: list[str] | None = None) -> DataFrame:
     """Write the archives and return their manifest as written (read back from storage)."""
     spark = members.sparkSession
     manifest_dir = f"{out_dir.rstrip('/')}/_manifest"
-    Z.write_archives(members, out_dir).write.mode("overwrite").parquet(manifest_dir)
+    Z.write_archives(members, out_dir, extra).write.mode("overwrite").parquet(manifest_dir)
     return spark.read.parquet(manifest_dir)
 
 

@@ -56,9 +56,7 @@ def ingest(targets: DataFrame, listings: DataFrame, downloads: DataFrame, out_di
     members = fetched.groupBy("year", "archive", "member").agg(
         F.max_by(F.struct("url", "download_id", "content"), F.col("draw")).alias("w")
     ).select("year", "archive", "member", "w.url", "w.download_id", "w.content")
-    manifest = D.pack(members.drop("url"), out_dir)
-    urls = members.select("year", "member", "url", "download_id")
-    return manifest.join(urls, ["year", "member", "download_id"]).select(*MANIFEST)
+    return D.pack(members, out_dir, extra=["url"]).select(*MANIFEST)
 
 
 def ingest_year_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -76,8 +74,7 @@ def ingest_then_analyze(spark: SparkSession, tables_dir: str, out_dir: str | Non
     Returns the monthly dry-bulb means per location of the ingested station files.
     """
     out = (out_dir or work_dir(spark, "ingest-analyze")).rstrip("/")
-    ingest_year_archives(spark, tables_dir, f"{out}/archives", seed).write.mode("overwrite").parquet(
-        f"{out}/manifest")
+    ingest_year_archives(spark, tables_dir, f"{out}/archives", seed)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(f"{out}/archives")
     archives = files.select(
         F.xxhash64("path").alias("archive_id"),

@@ -85,7 +85,7 @@ def _filesystem(uri: str):
     return pafs.LocalFileSystem(), uri
 
 
-def _write_archives(out_dir: str):
+def _write_archives(out_dir: str, extra: list[str]):
     def write(batches):
         fs, root = _filesystem(out_dir.rstrip("/"))
         fs.create_dir(root, recursive=True)
@@ -108,27 +108,30 @@ def _write_archives(out_dir: str):
                     stream = fs.open_output_stream(tmp)
                     zf = zipfile.ZipFile(stream, "w", compression=zipfile.ZIP_STORED)
                 zf.writestr(zipfile.ZipInfo(row.member, date_time=(1980, 1, 1, 0, 0, 0)), row.content)
-                manifest.append((row.year, row.archive, row.member, row.download_id, len(row.content)))
+                manifest.append((row.year, row.archive, row.member, row.download_id, len(row.content),
+                                 *[getattr(row, c) for c in extra]))
         close()
-        yield pd.DataFrame(manifest, columns=["year", "archive", "member", "download_id", "bytes"])
+        yield pd.DataFrame(manifest, columns=["year", "archive", "member", "download_id", "bytes", *extra])
 
     return write
 
 
-def write_archives(members: DataFrame, out_dir: str) -> DataFrame:
+def write_archives(members: DataFrame, out_dir: str, extra: list[str] | None = None) -> DataFrame:
     """Write one stored (uncompressed) zip per ``archive`` into ``out_dir``; return the manifest.
 
     Input columns: ``year, archive, member, download_id, content``, one row per member (member
-    names unique within an archive). An earlier file of the same name is replaced atomically.
-    Rows are hash-partitioned by archive so each archive is written by exactly one task. The
-    returned manifest (``year, archive, member, download_id, bytes``) is lazy: run it once
-    with an action, e.g. by writing it.
+    names unique within an archive), plus any ``extra`` string columns to carry into the
+    manifest. An earlier file of the same name is replaced atomically. Rows are
+    hash-partitioned by archive so each archive is written by exactly one task. The returned
+    manifest (``year, archive, member, download_id, bytes`` and the extra columns) is lazy: run
+    it once with an action, e.g. by writing it.
     """
-    parted = members.select("year", "archive", "member", "download_id", "content").repartition(
+    extra = list(extra or [])
+    parted = members.select("year", "archive", "member", "download_id", "content", *extra).repartition(
         "archive").sortWithinPartitions("archive", "member")
-    return parted.mapInPandas(
-        _write_archives(out_dir), "year int, archive string, member string, download_id bigint, bytes bigint"
-    )
+    schema = "year int, archive string, member string, download_id bigint, bytes bigint"
+    schema += "".join(f", {c} string" for c in extra)
+    return parted.mapInPandas(_write_archives(out_dir, extra), schema)
 
 
 def station_members(members: DataFrame) -> DataFrame:
