@@ -85,8 +85,16 @@ def test_file_streams_equal_batch(spark, tables, scale, tmp_path):
     out = str(tmp_path / "pack")
     listings = spark.read.parquet(f"{folder}/listings.parquet")
     SF.stream_pack_archives(spark, f"{folder}/downloads.parquet", listings, out, str(tmp_path / "c4"))
+    packed = SF.read_packed(spark, out).collect()
     assert rows_of(SF.read_packed(spark, out)) == rows_of(
         D.pack_archives(spark, folder, str(tmp_path / "p")))
+    import zipfile
+
+    bodies = {r.download_id: bytes(r.content) for r in
+              spark.read.parquet(f"{folder}/downloads.parquet").where("content IS NOT NULL").collect()}
+    for r in packed:
+        with zipfile.ZipFile(f"{out}/{r.archive}") as z:
+            assert z.read(r.member) == bodies[r.download_id]
 
 
 def test_upsert_any_split_and_order(spark, tables, tmp_path):

@@ -162,19 +162,23 @@ def read_observation_files(spark: SparkSession, out_dir: str) -> DataFrame:
 WINNER_STATE = T.StructType([
     T.StructField("year", T.IntegerType()), T.StructField("archive", T.StringType()),
     T.StructField("member", T.StringType()), T.StructField("download_id", T.LongType()),
-    T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("content", T.BinaryType()),
+    T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("bytes", T.LongType()),
 ])
+CONTENT_SCHEMA = "download_id bigint, content binary, batch bigint"
 
 
 def stream_pack_archives(spark: SparkSession, downloads_source: str, listings: DataFrame, out_dir: str,
                          checkpoint: str, trigger: dict | None = None) -> str:
     """Keep one stored zip per year current as fetches arrive, whatever their order.
 
-    The newest fetch per (year, member) is kept in a snapshot; a batch that changes any member
-    of a year rewrites that year's archive under a temporary name and renames it into place.
+    The newest fetch per (year, member) is kept in a small snapshot of pointers; each fetched
+    body is written once to an append-only store keyed by batch. A batch that changes any
+    member of a year rewrites that year's archive under a temporary name and renames it into
+    place, reading only the bodies of that archive's members.
     """
     out = out_dir.rstrip("/")
     winners = Snapshots(f"{out}/_members", WINNER_STATE)
+    contents = f"{out}/_contents"
     years = listings.select("page_id", "year")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -182,19 +186,22 @@ def stream_pack_archives(spark: SparkSession, downloads_source: str, listings: D
 
         prev = winners.read(spark, before=batch_id)
         ok = batch.where((F.col("status") == 200) & F.col("content").isNotNull()).join(years, "page_id")
+        ok.select("download_id", "content").write.mode("overwrite").parquet(f"{contents}/batch={batch_id}")
         cand = ok.select("year", archive_name("year").alias("archive"), F.col("name").alias("member"),
-                         "download_id", "fetched_at", "content")
-        both = prev.unionByName(cand)
+                         "download_id", "fetched_at", F.octet_length("content").cast("bigint").alias("bytes"))
         newest = F.struct("fetched_at", "download_id")
-        best = both.groupBy("year", "archive", "member").agg(
-            F.max_by(F.struct("download_id", "fetched_at", "content"), newest).alias("w")
-        ).select("year", "archive", "member", "w.download_id", "w.fetched_at", "w.content")
+        best = prev.unionByName(cand).groupBy("year", "archive", "member").agg(
+            F.max_by(F.struct("download_id", "fetched_at", "bytes"), newest).alias("w")
+        ).select("year", "archive", "member", "w.download_id", "w.fetched_at", "w.bytes")
         winners.write(best, batch_id)
         current = winners.read(spark, before=batch_id + 1)
         changed = current.join(prev.select("year", "member", "download_id"),
                                ["year", "member", "download_id"], "left_anti").select("archive").distinct()
         touched = current.join(changed, "archive", "left_semi")
-        Z.write_archives(touched, out).write.mode("overwrite").parquet(f"{out}/_manifests/batch={batch_id}")
+        bodies = (spark.read.schema(CONTENT_SCHEMA).parquet(contents)
+                  .where(F.col("batch") <= batch_id).select("download_id", "content"))
+        members = touched.join(bodies, "download_id").dropDuplicates(["archive", "member"])
+        Z.write_archives(members, out).write.mode("overwrite").parquet(f"{out}/_manifests/batch={batch_id}")
 
     _start(parquet_stream(spark, downloads_source), checkpoint, sink, trigger=trigger).awaitTermination()
     return out
@@ -202,6 +209,4 @@ def stream_pack_archives(spark: SparkSession, downloads_source: str, listings: D
 
 def read_packed(spark: SparkSession, out_dir: str) -> DataFrame:
     state = Snapshots(f"{out_dir.rstrip('/')}/_members", WINNER_STATE).read(spark)
-    return state.select("year", "archive", "member", "download_id",
-                        F.octet_length("content").cast("bigint").alias("bytes"))
-
+    return state.select("year", "archive", "member", "download_id", "bytes")
