@@ -127,3 +127,23 @@ def test_merge_fetches_idempotent(spark, tables, tmp_path):
     validated = {r.download_id: r.data_rows for r in D.validate_station_files(spark, folder, str(tmp_path / "v")).collect()}
     assert {(u, d, n, r) for u, d, n, r in got} == {
         (u, d, validated[d], s - 1) for u, (d, s) in latest.items()}
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tables, tmp_path):
+    folder = tables("sf0.1")
+    downloads = spark.read.parquet(f"{folder}/downloads.parquet")
+    path = str(tmp_path / "files")
+    v1 = M.merge_fetches(downloads, path)
+    before = {r.url: r for r in M.fetched_files_summary(spark, path).collect()}
+    one = sorted(before)[0]
+    newer = downloads.where((F.col("url") == one) & (F.col("download_id") == before[one].download_id)).select(
+        (F.col("download_id") + 1).alias("download_id"), *[c for c in downloads.columns if c not in ("download_id", "fetched_at")],
+        (F.col("fetched_at") + F.expr("INTERVAL 1 DAY")).alias("fetched_at"))
+    v2 = M.merge_fetches(newer, path)
+    assert v2 == v1 + 1
+    assert len([p for p in os.listdir(f"{path}/rows/v={v2}") if p.startswith("bucket=")]) == 1
+    after = {r.url: r for r in M.fetched_files_summary(spark, path).collect()}
+    assert after[one].replaced == before[one].replaced + 1
+    assert after[one].data_rows == before[one].data_rows
+    assert {u: tuple(r) for u, r in after.items() if u != one} == {u: tuple(r) for u, r in before.items() if u != one}
+    assert M.merge_fetches(newer, path) == v2
