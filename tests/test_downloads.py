@@ -134,3 +134,27 @@ def test_pack_round_trip(spark, tables, scale, tmp_path):
             assert z.read(r.member) == bodies[r.download_id]
     names = {r.archive for r in manifest}
     assert {p.name for p in out.iterdir() if p.name.endswith(".zip")} == names
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_quarantine_report(spark, tables, scale, tmp_path):
+    folder = tables(scale)
+    want = {}
+    for did, name, status, body, _, _ in stored_downloads(folder):
+        if status != 200:
+            continue
+        lines = py_lines(body) if body is not None else []
+        if not lines or py_cells(lines[0]) != list(S.COLUMNS):
+            want[(did, "first line is not the station header")] = (1, 1, 1)
+            continue
+        for i, line in enumerate(lines[1:], start=2):
+            cells = py_cells(line)
+            if cells == list(S.COLUMNS) or (len(cells) == 125 and valid_date(cells[1])):
+                continue
+            reason = (f"expected 125 cells, found {len(cells)}" if len(cells) != 125
+                      else "DATE is not a valid yyyy-MM-ddTHH:mm:ss time")
+            n, lo, hi = want.get((did, reason), (0, i, i))
+            want[(did, reason)] = (n + 1, min(lo, i), max(hi, i))
+    got = {(r.download_id, r.reason): (r.lines, r.first_line, r.last_line)
+           for r in D.quarantine_report(spark, folder, str(tmp_path / "q")).collect()}
+    assert got == want

@@ -132,3 +132,19 @@ def pack_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     out = out_dir or work_dir(spark, "archives")
     members = packable(_downloads(spark, tables_dir), read_table(spark, tables_dir, "listings"))
     return pack(members, out).select("year", "archive", "member", "download_id", "bytes")
+
+
+def quarantine_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per fetched station file and reason: lines set aside, first and last line number.
+
+    Files rejected for their header appear once, with line 1 and the header reason.
+    """
+    out = out_dir or work_dir(spark, "quarantine")
+    paths = validate_files(spread(station_files(_downloads(spark, tables_dir))), out)
+    rows = C.read_rows(spark, paths)
+    set_aside = rows.where((F.col("kind") == C.QUARANTINE) | ((F.col("kind") == C.FILE) & (F.col("verdict") != "ok")))
+    return set_aside.groupBy("download_id", F.col("file_name").alias("name"), "reason").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
+    )
