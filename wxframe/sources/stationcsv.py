@@ -100,11 +100,18 @@ def line_kind(cells: Column) -> tuple[Column, Column]:
 
 
 def file_verdicts(files: DataFrame, keys: list[str], content: str = "content") -> DataFrame:
-    """Per file: keys, ``verdict`` ('ok' or 'bad_header') and its ``lines`` array."""
-    lines = split_lines(body_text(F.col(content)))
-    return files.select(*keys, lines.alias("lines")).withColumn(
-        "verdict",
-        F.when(is_header(parse_cells(F.get(F.col("lines"), 0))), F.lit("ok")).otherwise(F.lit("bad_header")),
+    """Per file: keys, ``verdict`` ('ok' or 'bad_header') and its ``lines`` array.
+
+    The verdict comes from a short prefix of the body, so it never needs the split lines.
+    """
+    checked = files.select(
+        *keys, F.col(content).alias("_body"),
+        F.when(starts_with_header(F.col(content)), F.lit("ok")).otherwise(F.lit("bad_header")).alias("verdict"),
+    )
+    lines = split_lines(body_text(F.col("_body")))
+    return checked.select(
+        *keys, "verdict",
+        F.when(F.col("verdict") == "ok", lines).otherwise(F.slice(lines, 1, 1)).alias("lines"),
     )
 
 
@@ -114,15 +121,19 @@ def file_rows(verdicts: DataFrame, keys: list[str], drop_empty: bool = False) ->
     The ``file`` row holds the first line (line 1); a file with a bad header contributes only
     that row, and an empty file a ``file`` row with no line. Later lines of accepted files get
     the kinds of :func:`line_kind`. With ``drop_empty`` empty later lines are skipped.
+    Each line is parsed once, inside the generator, so later filters on its kind refer to the
+    parsed cells instead of parsing again.
     Columns: keys, ``verdict``, ``line_no``, ``kind``, ``reason``, ``cells``, ``line``.
     """
-    chosen = F.when(F.col("verdict") == "ok", F.col("lines")).otherwise(F.slice("lines", 1, 1))
-    rows = verdicts.select(*keys, "verdict", F.posexplode_outer(chosen).alias("pos", "line"))
+    entries = F.transform(
+        "lines", lambda line, i: F.struct(i.alias("pos"), line.alias("line"), parse_cells(line).alias("cells"))
+    )
+    rows = verdicts.select(*keys, "verdict", F.inline_outer(entries))
     first = F.coalesce(F.col("pos"), F.lit(0)) == 0
     if drop_empty:
         rows = rows.where(first | (F.col("line") != F.lit("")))
     rows = rows.select(*keys, "verdict", (F.coalesce(F.col("pos"), F.lit(0)) + 1).cast("int").alias("line_no"),
-                       "line", parse_cells(F.col("line")).alias("cells"), first.alias("_first"))
+                       "line", "cells", first.alias("_first"))
     kind, reason = line_kind(F.col("cells"))
     return rows.select(
         *keys, "verdict", "line_no",
