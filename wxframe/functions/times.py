@@ -60,5 +60,5 @@ def month_label(c: Column | str) -> Column:
 
 
 def month_of(ts: Column | str) -> Column:
-    """``yyyy-MM`` of a parsed timestamp."""
-    return F.date_format(_col(ts), "yyyy-MM")
+    """``yyyy-MM`` of a zone-less timestamp, read from its text so no time zone is involved."""
+    return F.substring(_col(ts).cast("string"), 1, 7)

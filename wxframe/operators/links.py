@@ -30,14 +30,13 @@ def _unquote(raw: Column) -> Column:
     return F.when(quoted, F.substr(raw, F.lit(2), F.length(raw) - F.lit(2))).otherwise(raw)
 
 
-def _href_of(tag: Column) -> Column:
-    """The raw (undecoded) href of a start tag, or NULL; the last one wins when repeated."""
+def _href_attributes(tag: Column) -> Column:
+    """The ``href`` attributes of one start tag as (name, raw value) pairs, in order."""
     inner = F.substr(tag, F.lit(3), F.length(tag))
     names = F.regexp_extract_all(inner, F.lit(ATTRIBUTE_PATTERN), 1)
     values = F.regexp_extract_all(inner, F.lit(ATTRIBUTE_PATTERN), 2)
     pairs = F.zip_with(names, values, lambda n, v: F.struct(n.alias("name"), v.alias("value")))
-    hrefs = F.filter(pairs, lambda p: F.lower(p["name"]) == F.lit("href"))
-    return F.when(F.size(hrefs) > 0, _unquote(F.element_at(hrefs, -1)["value"]))
+    return F.filter(pairs, lambda p: F.lower(p["name"]) == F.lit("href"))
 
 
 def anchors(html: Column) -> Column:
@@ -47,8 +46,14 @@ def anchors(html: Column) -> Column:
 
 
 def raw_links(html: Column) -> Column:
-    """Undecoded href values of the anchors that have one, in document order."""
-    return F.filter(F.transform(anchors(html), _href_of), lambda h: h.isNotNull())
+    """Undecoded href values of the anchors that have one, in document order.
+
+    Each step is a ``transform`` over the previous step's array, so every tag's attributes are
+    matched once; when an anchor repeats ``href``, the last one wins.
+    """
+    per_tag = F.transform(anchors(html), _href_attributes)
+    raw = F.transform(per_tag, lambda hs: F.try_element_at(hs, F.lit(-1))["value"])
+    return F.filter(F.transform(raw, _unquote), lambda h: h.isNotNull())
 
 
 def good_pages(listings: DataFrame) -> DataFrame:
