@@ -39,6 +39,7 @@ def latest_versions(archives: DataFrame) -> DataFrame:
 
 
 def latest_archive_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per archive name: the current version and the older versions it replaced."""
     return latest_versions(_archives(spark, tables_dir))
 
 

@@ -38,6 +38,7 @@ def outcomes(downloads: DataFrame) -> DataFrame:
 
 
 def download_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fetch classified, so failed fetches stay visible and only station files pass on."""
     return outcomes(_downloads(spark, tables_dir))
 
 
@@ -58,6 +59,7 @@ def latest_successful(downloads: DataFrame) -> DataFrame:
 
 
 def latest_successful_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per url, the newest fetch that returned a station file, with attempt and success counts."""
     return latest_successful(_downloads(spark, tables_dir))
 
 

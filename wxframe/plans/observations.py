@@ -58,15 +58,18 @@ def select_measures(spark: SparkSession, tables_dir: str,
 
 def project_readings(spark: SparkSession, tables_dir: str,
                      tokens: Sequence[str] = S.DEFAULT_TOKENS) -> DataFrame:
+    """Each non-header row as location text, zone-less time and the raw text of the measures."""
     return R.project_readings(observations(spark, tables_dir), R.select_measures(tokens))
 
 
 def readings_with_month(spark: SparkSession, tables_dir: str,
                         tokens: Sequence[str] = S.DEFAULT_TOKENS) -> DataFrame:
+    """Each reading keyed by calendar month (``yyyy-MM``, year included) and location."""
     return R.readings_with_month(observations(spark, tables_dir), R.select_measures(tokens))
 
 
 def clean_measure_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All sixteen hourly cells of every row as lenient numbers, dirty cells as NULL."""
     return R.clean_measure_values(observations(spark, tables_dir))
 
 
@@ -147,12 +150,14 @@ def unpivot_location_means(spark: SparkSession, tables_dir: str,
 
 def geo_points(spark: SparkSession, tables_dir: str,
                tokens: Sequence[str] = S.DEFAULT_TOKENS) -> DataFrame:
+    """Map points (x = longitude, y = latitude) of each location's mean, NULL values kept."""
     long = location_long(observations(spark, tables_dir), R.select_measures(tokens))
     return G.geo_points(long)
 
 
 def heatmap_layer(spark: SparkSession, tables_dir: str,
                   tokens: Sequence[str] = S.DEFAULT_TOKENS) -> DataFrame:
+    """Colour-ready layer: each location's value shaded between its measure's minimum and maximum."""
     long = location_long(observations(spark, tables_dir), R.select_measures(tokens))
     return G.heatmap_layer(long)
 
@@ -187,22 +192,27 @@ def yearly_heatmap_layers(spark: SparkSession, tables_dir: str, measure: str = S
 # -- quality ------------------------------------------------------------------------------------
 
 def location_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location: stations, rows, time span and months with usable dry-bulb readings."""
     return Q.location_coverage(observations(spark, tables_dir))
 
 
 def station_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and month: rows, usable dry-bulb readings, flagged and starred cells."""
     return Q.station_month_counts(observations(spark, tables_dir))
 
 
 def measure_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and hourly measure: cells of each kind (number, flagged, star, ...)."""
     return Q.measure_quality_report(observations(spark, tables_dir))
 
 
 def observation_date_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: rows, DATE cells that are not strict times, and the span of the valid ones."""
     return Q.observation_date_check(observations(spark, tables_dir))
 
 
 def duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows stored more than once in full, with their number of copies."""
     return Q.duplicate_reports(observations(spark, tables_dir))
 
 
@@ -212,22 +222,27 @@ def late_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and DATE span per station and blank-trimmed report type."""
     return Q.report_type_counts(observations(spark, tables_dir))
 
 
 def coordinate_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations whose coordinate text changes, one row per spelling (each is its own location)."""
     return Q.coordinate_text_variants(observations(spark, tables_dir))
 
 
 def colocated_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations shared by several stations, whose readings merge in per-location results."""
     return Q.colocated_stations(observations(spark, tables_dir))
 
 
 def approx_locations_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct locations with a usable dry-bulb reading per month."""
     return Q.approx_locations_per_month(observations(spark, tables_dir))
 
 
 def approx_location_mean_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of the per-location means of each hourly measure, for colour scales."""
     long = location_long(observations(spark, tables_dir), S.HOURLY_COLUMNS)
     return Q.approx_quantiles(long)
 

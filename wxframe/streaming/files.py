@@ -155,6 +155,7 @@ def stream_observation_files(spark: SparkSession, watch_dir: str, out_dir: str,
 
 
 def read_observation_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Monthly dry-bulb means per location from the committed totals of the file stream."""
     state = Snapshots(f"{out_dir.rstrip('/')}/monthly", MONTHLY_STATE).read(spark)
     return monthly_means_of(state).drop("readings")
 
@@ -208,5 +209,6 @@ def stream_pack_archives(spark: SparkSession, downloads_source: str, listings: D
 
 
 def read_packed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The members of the packed archives as of the last committed batch."""
     state = Snapshots(f"{out_dir.rstrip('/')}/_members", WINNER_STATE).read(spark)
     return state.select("year", "archive", "member", "download_id", "bytes")
