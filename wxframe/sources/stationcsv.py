@@ -121,14 +121,14 @@ def file_rows(verdicts: DataFrame, keys: list[str], drop_empty: bool = False) ->
     The ``file`` row holds the first line (line 1); a file with a bad header contributes only
     that row, and an empty file a ``file`` row with no line. Later lines of accepted files get
     the kinds of :func:`line_kind`. With ``drop_empty`` empty later lines are skipped.
-    Each line is parsed once, inside the generator, so later filters on its kind refer to the
-    parsed cells instead of parsing again.
+    Lines are generated one at a time, and each is parsed in a one-row generator of its own, so
+    later filters on its kind refer to the parsed cells instead of parsing again, and no array
+    of parsed lines is ever built for a whole file.
     Columns: keys, ``verdict``, ``line_no``, ``kind``, ``reason``, ``cells``, ``line``.
     """
-    entries = F.transform(
-        "lines", lambda line, i: F.struct(i.alias("pos"), line.alias("line"), parse_cells(line).alias("cells"))
-    )
-    rows = verdicts.select(*keys, "verdict", F.inline_outer(entries))
+    rows = verdicts.select(*keys, "verdict", F.posexplode_outer("lines").alias("pos", "line"))
+    parsed = F.array(F.struct(F.col("line").alias("text"), parse_cells(F.col("line")).alias("cells")))
+    rows = rows.select(*keys, "verdict", "pos", F.inline_outer(parsed)).withColumnRenamed("text", "line")
     first = F.coalesce(F.col("pos"), F.lit(0)) == 0
     if drop_empty:
         rows = rows.where(first | (F.col("line") != F.lit("")))
