@@ -6,8 +6,8 @@
   own batch folder, which a replayed batch overwrites.
 - :func:`stream_archive_refresh`: per archive name, the contribution of its newest version to
   the monthly totals, kept as a snapshot; a newer version replaces the older one's share.
-- :func:`stream_observation_files`: station CSV files arriving in a folder, folded into
-  monthly totals and retired (deleted or moved) once their batch has committed.
+- :func:`stream_observation_files`: station CSV files arriving in a folder, read line by line,
+  folded into monthly totals and retired (deleted or moved) once their batch has committed.
 - :func:`stream_pack_archives`: the newest file per (year, member) as a snapshot; each batch
   rewrites only the archives whose members changed.
 """
@@ -29,7 +29,6 @@ from wxframe.streaming.observations import KEYS, MONTHLY_STATE, monthly_means_of
 from wxframe.streaming.snapshots import Snapshots, add_counts, replace_keys
 
 SUMS = ["total", "readings", "rows"]
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _start(df: DataFrame, checkpoint: str, sink=None, fmt: str | None = None, path: str | None = None,
@@ -129,28 +128,38 @@ def stream_observation_files(spark: SparkSession, watch_dir: str, out_dir: str,
                              trigger: dict | None = None, max_files: int | None = None) -> str:
     """Fold station CSV files arriving in ``watch_dir`` into monthly totals per location.
 
-    Each file is read whole, validated like a fetched file (header, cell count, DATE) and its
-    kept rows are added to the running totals; quarantined lines are written per batch. With
+    Files are read line by line with Spark's text source, so a large file splits across tasks.
+    Each line is parsed with the station CSV rules: header lines are dropped wherever they
+    occur, lines with other than 125 cells or an invalid DATE are quarantined (with their file
+    and reason under ``<out_dir>/batch=<id>``), and the rest are added to the running totals.
+    Files are expected to be station files; a file's own header is not checked. With
     ``clean="delete"`` (or ``"archive"`` into ``archive_dir``) a file is retired only after the
     batch that read it has committed.
     """
     out = out_dir.rstrip("/")
     totals = Snapshots(f"{out}/monthly", MONTHLY_STATE)
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("cleanSource", clean)
+    reader = spark.readStream.format("text").option("cleanSource", clean)
     if clean == "archive":
         reader = reader.option("sourceArchiveDir", archive_dir)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    files = reader.load(watch_dir).select(
-        F.col("path").alias("file"), F.substring_index("path", "/", -1).alias("name"), "content"
+    lines = reader.load(watch_dir).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.regexp_replace("value", "^" + C.BOM, "").alias("line"),
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        paths = D.validate_files(batch, f"{out}/batch={batch_id}", keys=["file"])
+        parsed = F.array(F.struct(F.col("line").alias("text"), C.parse_cells(F.col("line")).alias("cells")))
+        rows = batch.select("file", F.inline(parsed))
+        kind, reason = C.line_kind(F.col("cells"))
+        kept = rows.select("file", F.col("text").alias("line"), "cells", kind.alias("kind"), reason.alias("reason"))
+        kept = kept.where(F.col("kind") != C.HEADER).withColumn("line_no", F.lit(None).cast("int"))
+        paths = C.write_rows(C.as_records(kept, ["file"], extra=["kind", "reason", "line"]),
+                             f"{out}/batch={batch_id}/rows")
         batch_totals = _totals(C.read_rows(spark, paths, C.DATA), [])
         totals.write(add_counts(totals.read(spark, before=batch_id), batch_totals, KEYS, SUMS), batch_id)
 
-    _start(files, checkpoint, sink, trigger=trigger).awaitTermination()
+    _start(lines, checkpoint, sink, trigger=trigger).awaitTermination()
     return out
 
 
