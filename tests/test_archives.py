@@ -1,6 +1,7 @@
 """Archive jobs against plain-Python unpacking and parsing of the same stored bytes."""
 
 import io
+import re
 import zipfile
 from collections import defaultdict
 
@@ -12,8 +13,6 @@ from wxframe import schema as S
 from wxframe.functions.numbers import NUMBER_PATTERN
 from wxframe.plans import archives as AR
 
-import re
-
 NUM = re.compile(NUMBER_PATTERN)
 
 
