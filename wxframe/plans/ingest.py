@@ -102,3 +102,39 @@ def fetch_station_files(spark: SparkSession, tables_dir: str, timeout: float = 3
     return drawn.join(fetched, "url").select(
         "year", "href", "url", F.col("member").alias("name"), "status", "error", "fetched_at", "content"
     )
+
+
+def fetched_listings(targets: DataFrame, timeout: float = 30.0, partitions: int = 4, make_fetcher=None) -> DataFrame:
+    """Fetch each target year's listing page into the ``listings`` layout."""
+    t = targets.select("year", F.col("listing_url").alias("url"))
+    fetched = H.fetch_urls(t, timeout=timeout, partitions=partitions, make_fetcher=make_fetcher)
+    return t.join(fetched, "url").select(
+        F.xxhash64("url", "fetched_at").alias("page_id"), "year", "url", "fetched_at", "status",
+        F.col("content").cast("string").alias("html"),
+    )
+
+
+def fetched_downloads(drawn: DataFrame, timeout: float = 30.0, partitions: int = 4, make_fetcher=None) -> DataFrame:
+    """Fetch the drawn station files into the ``downloads`` layout (failures kept)."""
+    fetched = H.fetch_urls(drawn, timeout=timeout, partitions=partitions, make_fetcher=make_fetcher)
+    return drawn.join(fetched, "url").select(
+        F.xxhash64("url", "fetched_at").alias("download_id"), F.lit(None).cast("bigint").alias("page_id"),
+        "href", "url", F.col("member").alias("name"), "status", "error", "fetched_at", "content",
+    )
+
+
+def ingest_live(targets: DataFrame, out_dir: str, seed: int = 0, timeout: float = 30.0,
+                partitions: int = 4, make_fetcher=None) -> DataFrame:
+    """Ingest from the network: fetch listings, draw links, fetch only the drawn files, pack.
+
+    Fetched listings and files are written under ``out_dir`` before they are used, so the
+    later steps and any retried task never fetch again.
+    """
+    spark = targets.sparkSession
+    out = out_dir.rstrip("/")
+    fetched_listings(targets, timeout, partitions, make_fetcher).write.mode("overwrite").parquet(f"{out}/_listings")
+    listings = spark.read.parquet(f"{out}/_listings")
+    drawn = drawn_links(targets, listings, seed)
+    fetched_downloads(drawn, timeout, partitions, make_fetcher).write.mode("overwrite").parquet(f"{out}/_downloads")
+    downloads = spark.read.parquet(f"{out}/_downloads")
+    return ingest(targets, listings, downloads, f"{out}/archives", seed)
