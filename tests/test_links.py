@@ -140,3 +140,18 @@ def test_listing_history_jobs(spark, tables, tmp_path):
     assert all(v == (0, None) for v in missing.values())
     drawn = LJ.sample_links(spark, str(work), seed=3).collect()
     assert sorted((r.year, r.href) for r in drawn) == [(2022, "B.csv"), (2022, "C.csv"), (2022, "C.csv"), (2023, "E.csv")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_html_parser_path_agrees(spark, tables, scale):
+    pages = L.good_pages(spark.read.parquet(f"{tables(scale)}/listings.parquet"))
+    a = sorted(map(tuple, L.extract_links(pages).collect()))
+    b = sorted(map(tuple, L.extract_links(pages, parser="html").collect()))
+    assert a == b
+
+
+def test_html_parser_path_on_script(spark):
+    # An invented page whose script body holds text that looks like an anchor.
+    page = """<html><script>var s = "<a href='x.csv'>";</script><a href="y.csv">y</a></html>"""
+    pages = spark.createDataFrame([(1, 2022, page)], "page_id bigint, year int, html string")
+    assert [r.href for r in L.extract_links(pages, parser="html").collect()] == parse(page).hrefs == ["y.csv"]

@@ -8,6 +8,7 @@ values that contain ``&`` are decoded; all others are returned as they are.
 from __future__ import annotations
 
 import html
+import html.parser
 import sys
 
 import pandas as pd
@@ -29,3 +30,38 @@ def _unescape(values: pd.Series) -> pd.Series:
 def unescape_entities(c: Column) -> Column:
     """Decode character references (``&amp;`` gives ``&``) in values that contain ``&``."""
     return F.when(c.contains("&"), _unescape(c)).otherwise(c)
+
+
+class _Hrefs(html.parser.HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.hrefs = []
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "a":
+            values = [v for k, v in attrs if k == "href"]
+            if values:
+                self.hrefs.append(values[-1] if values[-1] is not None else "")
+
+
+def _page_hrefs(page):
+    if not isinstance(page, str):
+        return []
+    parser = _Hrefs()
+    parser.feed(page)
+    parser.close()
+    return parser.hrefs
+
+
+@pandas_udf(T.ArrayType(T.StringType()))
+def _parse_hrefs(pages: pd.Series) -> pd.Series:
+    return pages.map(_page_hrefs)
+
+
+def parsed_hrefs(html_col: Column) -> Column:
+    """Decoded href values of a page's ``<a>`` elements, found by the standard HTML parser.
+
+    It follows the parser exactly (script and style bodies, malformed markup), one page per
+    call, in Arrow batches.
+    """
+    return _parse_hrefs(html_col)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxframe.functions.htmltext import unescape_entities
+from wxframe.functions.htmltext import parsed_hrefs, unescape_entities
 from wxframe.functions.names import archive_name, base_name, file_url
 
 # A comment runs to the next "-->", or to the end of the page when it is never closed.
@@ -70,11 +70,20 @@ def current_listings(listings: DataFrame) -> DataFrame:
     return ok.join(latest, ["year", "page_id"], "left_semi")
 
 
-def extract_links(pages: DataFrame, keys: tuple[str, ...] = ("page_id", "year")) -> DataFrame:
+def extract_links(pages: DataFrame, keys: tuple[str, ...] = ("page_id", "year"),
+                  parser: str = "regex") -> DataFrame:
     """One row per link: the keys, ``pos`` (0-based among the page's links) and decoded ``href``.
 
-    Repeats are kept; pages with no links give no rows.
+    Repeats are kept; pages with no links give no rows. ``parser="regex"`` (the default) finds
+    anchors with JVM expressions following HTML's tag and attribute rules. ``parser="html"``
+    runs the standard library's HTML parser on each page instead, for arbitrary pages
+    (script bodies, malformed markup).
     """
+    if parser == "html":
+        exploded = pages.select(*keys, F.posexplode(parsed_hrefs(F.col("html"))).alias("pos", "href"))
+        return exploded.select(*keys, F.col("pos").cast("int").alias("pos"), "href")
+    if parser != "regex":
+        raise ValueError(f"unknown parser {parser!r}; use 'regex' or 'html'")
     exploded = pages.select(*keys, F.posexplode(raw_links(F.col("html"))).alias("pos", "raw"))
     return exploded.select(*keys, F.col("pos").cast("int").alias("pos"),
                            unescape_entities(F.col("raw")).alias("href"))
