@@ -172,3 +172,12 @@ def test_ingest_packs_sampled_latest_fetches(spark, tables, tmp_path):
         with zipfile.ZipFile(out / r.archive) as z:
             assert z.read(r.member) == fetched[r.url][1]
             assert r.bytes == len(fetched[r.url][1])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_latest_versions_sql(spark, tables, scale):
+    from conftest import assert_same
+    from wxframe.plans import archives_sql as AQ
+
+    folder = tables(scale)
+    assert_same(AR.latest_archive_versions(spark, folder), AQ.LATEST_ARCHIVE_VERSIONS, folder, ("archives",))
