@@ -157,3 +157,13 @@ def test_quarantine_report(spark, tables, scale, tmp_path):
     got = {(r.download_id, r.reason): (r.lines, r.first_line, r.last_line)
            for r in D.quarantine_report(spark, folder, str(tmp_path / "q")).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_outcomes_sql(spark, tables, scale):
+    from conftest import assert_same
+    from wxframe.plans import downloads_sql as DQ
+
+    folder = tables(scale)
+    assert_same(D.download_outcomes(spark, folder), DQ.DOWNLOAD_OUTCOMES, folder, ("downloads",))
+    assert_same(D.latest_successful_downloads(spark, folder), DQ.LATEST_SUCCESSFUL_DOWNLOADS, folder, ("downloads",))
