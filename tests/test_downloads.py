@@ -167,3 +167,12 @@ def test_outcomes_sql(spark, tables, scale):
     folder = tables(scale)
     assert_same(D.download_outcomes(spark, folder), DQ.DOWNLOAD_OUTCOMES, folder, ("downloads",))
     assert_same(D.latest_successful_downloads(spark, folder), DQ.LATEST_SUCCESSFUL_DOWNLOADS, folder, ("downloads",))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_pack_sql(spark, tables, scale, tmp_path):
+    from conftest import assert_same
+    from wxframe.plans import downloads_sql as DQ
+
+    folder = tables(scale)
+    assert_same(D.pack_archives(spark, folder, str(tmp_path / "z")), DQ.PACK_ARCHIVES, folder, ("downloads", "listings"))

@@ -31,3 +31,12 @@ SELECT url, arg_max(download_id, (fetched_at, download_id)) FILTER (WHERE good)
 FROM (SELECT *, {_STATION_FILE} AS good FROM downloads) d
 GROUP BY url HAVING count(*) FILTER (WHERE good) > 0
 """
+
+PACK_ARCHIVES = """
+SELECT l.year, CAST(l.year AS VARCHAR) || '_data.zip' AS archive, d.name AS member,
+       arg_max(d.download_id, (d.fetched_at, d.download_id)) AS download_id,
+       arg_max(octet_length(d.content), (d.fetched_at, d.download_id)) AS bytes
+FROM downloads d JOIN listings l USING (page_id)
+WHERE d.status = 200 AND d.content IS NOT NULL
+GROUP BY 1, 2, 3
+"""
