@@ -19,7 +19,10 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
-    d = spark.sparkContext.getCheckpointDir()
+    try:
+        d = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        d = None
     if d:
         return d
     return spark.conf.get("spark.checkpoint.dir", None) or None
@@ -60,7 +63,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     as cores and are returned unchanged, so this never adds a shuffle at scale. Column pruning
     still reaches the scan through the repartition.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= target:
         return df
     return df.repartition(target)
