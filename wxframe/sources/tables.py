@@ -38,7 +38,7 @@ def shared_dir(spark: SparkSession) -> str:
     d = _checkpoint_dir(spark)
     if d:
         return d.rstrip("/")
-    master = spark.sparkContext.master
+    master = spark.conf.get("spark.master", "") or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     d = tempfile.mkdtemp(prefix="wxframe-")
