@@ -181,3 +181,17 @@ def test_latest_versions_sql(spark, tables, scale):
 
     folder = tables(scale)
     assert_same(AR.latest_archive_versions(spark, folder), AQ.LATEST_ARCHIVE_VERSIONS, folder, ("archives",))
+
+
+def test_analysis_over_archive_records(spark, tables, tmp_path):
+    from wxframe.plans import analyze as AN
+
+    folder = tables("sf0.1")
+    paths = AN.analyze_archive_files(spark.read.parquet(f"{folder}/archives.parquet"), str(tmp_path / "a"))
+    monthly = spark.read.parquet(paths["monthly_series"]).selectExpr("lat", "lon", "inline(series)")
+    got = sorted((r.lat, r.lon, r.month, None if r.DryBulbTemperature is None else round(r.DryBulbTemperature, 6))
+                 for r in monthly.collect())
+    want = sorted((r.lat, r.lon, r.month, None if r.DryBulbTemperature is None else round(r.DryBulbTemperature, 6))
+                  for r in AR.analyze_archives(spark, folder, str(tmp_path / "b")).collect())
+    assert got == want
+    assert spark.read.parquet(paths["heatmap"]).count() > 0
