@@ -33,6 +33,7 @@ CASES = [
     ("colocated_stations", O.colocated_stations, Q.COLOCATED_STATIONS),
     ("results_round_trip", AN.results_round_trip, Q.RESULTS_ROUND_TRIP),
     ("analyze_observations", AN.analyze_observations, Q.ANALYZE_OBSERVATIONS),
+    ("monthly_anomalies", O.monthly_anomalies, Q.MONTHLY_ANOMALIES),
 ]
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LOCATION = ("lat", "lon")
@@ -113,3 +113,18 @@ def points_by_measure(long: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("locations"),
         F.sort_array(F.collect_list(F.struct("lat", "lon", "value"))).alias("points"),
     )
+
+
+def monthly_anomalies(monthly: DataFrame, label: str) -> DataFrame:
+    """Each monthly mean against the location's normal for that calendar month.
+
+    ``normal`` is the mean of the location's non-NULL means for the same calendar month over
+    all years (each year weighs the same); ``years`` counts them; ``anomaly = value - normal``.
+    The window runs over monthly aggregates, so a partition holds one row per year.
+    """
+    same_month = Window.partitionBy("lat", "lon", F.substring("month", 6, 2))
+    return monthly.select(
+        "lat", "lon", "month", F.col(label).alias("value"),
+        F.avg(label).over(same_month).alias("normal"),
+        F.count(label).over(same_month).alias("years"),
+    ).withColumn("anomaly", F.col("value") - F.col("normal"))

@@ -257,3 +257,9 @@ def series_rows(spark: SparkSession, tables_dir: str,
 def station_year_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and calendar year: the share of the year's hours with a dry-bulb number."""
     return Q.station_year_coverage(observations(spark, tables_dir))
+
+
+def monthly_anomalies(spark: SparkSession, tables_dir: str, measure: str = S.DRY_BULB) -> DataFrame:
+    """Per location and month: the dry-bulb monthly mean, its calendar-month normal and the difference."""
+    monthly = monthly_wide(observations(spark, tables_dir), [measure])
+    return A.monthly_anomalies(monthly, measure_label(measure))

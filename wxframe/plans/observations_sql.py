@@ -229,3 +229,11 @@ FROM {ROWS} o GROUP BY 1, 2
 """
 
 SERIES_ROWS = PROJECT_READINGS
+
+MONTHLY_ANOMALIES = f"""
+SELECT lat, lon, month, DryBulbTemperature AS value,
+       avg(DryBulbTemperature) OVER w AS normal, count(DryBulbTemperature) OVER w AS years,
+       DryBulbTemperature - avg(DryBulbTemperature) OVER w AS anomaly
+FROM ({MONTHLY_MEANS}) m
+WINDOW w AS (PARTITION BY lat, lon, substr(month, 6, 2))
+"""
