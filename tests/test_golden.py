@@ -147,3 +147,20 @@ def test_results_ignore_partitioning(spark):
     a = sorted(map(tuple, O.location_wide(obs, MEASURES).collect()), key=repr)
     b = sorted(map(tuple, O.location_wide(obs.repartition(5).sortWithinPartitions(F.rand(3)), MEASURES).collect()), key=repr)
     assert a == b
+
+
+def test_gaps_ignore_session_zone(spark):
+    from wxframe.operators import quality as QU
+
+    rows = [("Z", "2022-03-13T01:00:00", "1.0", "2.0", "5", None),
+            ("Z", "2022-03-13T03:30:00", "1.0", "2.0", "6", None),
+            ("Z", "2022-03-13T09:00:00", "1.0", "2.0", "7", None)]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        obs = R.drop_header_rows(observations_of(spark, rows, with_header=False))
+        got = sorted((str(r.gap_start), str(r.gap_end), r.hours)
+                     for r in QU.station_gaps(obs, min_hours=1).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [("2022-03-13 02:00:00", "2022-03-13 02:00:00", 1),
+                   ("2022-03-13 04:00:00", "2022-03-13 08:00:00", 5)]

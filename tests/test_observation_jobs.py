@@ -34,6 +34,7 @@ CASES = [
     ("results_round_trip", AN.results_round_trip, Q.RESULTS_ROUND_TRIP),
     ("analyze_observations", AN.analyze_observations, Q.ANALYZE_OBSERVATIONS),
     ("monthly_anomalies", O.monthly_anomalies, Q.MONTHLY_ANOMALIES),
+    ("station_gaps", O.station_gaps, Q.STATION_GAPS),
 ]
 
 

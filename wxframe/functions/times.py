@@ -59,6 +59,23 @@ def month_label(c: Column | str) -> Column:
     return _or_fail(F.substring(d, 1, 7), parse_date(d).isNotNull(), d)
 
 
+def hour_of(c: Column | str) -> Column:
+    """The zone-less hour a strict ``DATE`` cell falls in (minutes and seconds set to zero).
+
+    Built from the text's own fields, so no time zone can move it; an invalid DATE fails the
+    query, as :func:`observed_at` does.
+    """
+    d = _col(c)
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(d, start, length).cast("int")
+
+    hour = F.call_function(
+        "try_make_timestamp_ntz", part(1, 4), part(6, 2), part(9, 2), part(12, 2), F.lit(0), F.lit(0)
+    )
+    return _or_fail(hour, parse_date(d).isNotNull(), d)
+
+
 def month_of(ts: Column | str) -> Column:
     """``yyyy-MM`` of a zone-less timestamp, read from its text so no time zone is involved."""
     return F.substring(_col(ts).cast("string"), 1, 7)

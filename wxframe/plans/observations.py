@@ -263,3 +263,8 @@ def monthly_anomalies(spark: SparkSession, tables_dir: str, measure: str = S.DRY
     """Per location and month: the dry-bulb monthly mean, its calendar-month normal and the difference."""
     monthly = monthly_wide(observations(spark, tables_dir), [measure])
     return A.monthly_anomalies(monthly, measure_label(measure))
+
+
+def station_gaps(spark: SparkSession, tables_dir: str, min_hours: int = 24) -> DataFrame:
+    """Per station: runs of a day or more without a usable dry-bulb reading."""
+    return Q.station_gaps(observations(spark, tables_dir), min_hours)

@@ -237,3 +237,14 @@ SELECT lat, lon, month, DryBulbTemperature AS value,
 FROM ({MONTHLY_MEANS}) m
 WINDOW w AS (PARTITION BY lat, lon, substr(month, 6, 2))
 """
+
+STATION_GAPS = f"""
+WITH h AS (
+  SELECT DISTINCT STATION, date_trunc('hour', {TS}) AS hour FROM {ROWS} o WHERE {DRY} IS NOT NULL
+), g AS (
+  SELECT STATION, hour, lag(hour) OVER (PARTITION BY STATION ORDER BY hour) AS previous FROM h
+)
+SELECT STATION, previous + INTERVAL 1 HOUR AS gap_start, hour - INTERVAL 1 HOUR AS gap_end,
+       CAST(date_diff('hour', previous, hour) - 1 AS BIGINT) AS hours
+FROM g WHERE previous IS NOT NULL AND date_diff('hour', previous, hour) - 1 >= 24
+"""
