@@ -151,3 +151,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, pass_
             "contaminated": F.size(F.flatten(all_found["spans"])) > 0,
         }
     ).drop("matches_found")
+
+
+def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows of ``docs`` without any benchmark passage, with their columns unchanged."""
+    texts = docs.select(F.struct("*").alias("whole_row"), F.col("text"))
+    return contamination(texts, benchmark, window).where("not contaminated").select("whole_row.*")

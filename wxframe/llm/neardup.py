@@ -211,3 +211,17 @@ def near_duplicates(
         "doc_id", F.col("n").alias("n_shingles"), F.when(own, F.col("found")).otherwise(F.col("doc_id")).alias("component_id")
     )
     return out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def keep_distinct(docs: DataFrame, folder: str, percent: int = 85) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates, with the columns unchanged.
+
+    The document with the smallest ``doc_id`` stays. Rows that repeat both ``doc_id`` and text
+    are copies, and one of them stays.
+    """
+    gone = near_duplicates(docs, folder, percent).where("not kept").select(F.col("doc_id").alias("gone")).distinct()
+    left = docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+    name = "text_digest"
+    while name in docs.columns:
+        name += "_"
+    return left.withColumn(name, F.xxhash64("text")).dropDuplicates(["doc_id", name]).drop(name)

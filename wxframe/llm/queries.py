@@ -10,7 +10,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wxframe.llm import decontaminate, mixing, pseudonyms, quality, tokencount, tokenstore
+from wxframe.llm import (
+    decontaminate,
+    mixing,
+    neardup,
+    pagetext,
+    pseudonyms,
+    quality,
+    repeats,
+    tokencount,
+    tokenstore,
+    urlfilter,
+)
 from wxframe.sources.tables import read_table, work_dir
 
 
@@ -18,6 +29,41 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+#: Longest first wins: ``.org`` and French ``.com`` pages are wanted, some others are not.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's url."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    judged = urlfilter.judge_urls(pages, URL_RULES, work_dir(spark, "urls") + "/keys")
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page, found by the wrapper of its host."""
+    pages = read_table(spark, tables_dir, "pages")
+    return pagetext.main_texts(pages, work_dir(spark, "wrappers") + "/hosts").select("page_id", "url", "text", "n_chars")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere too."""
+    docs = read_table(spark, tables_dir, "documents")
+    return repeats.without_repeats(docs, work_dir(spark, "repeats")).drop("kept")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that every document is in, and the one document kept of it."""
+    docs = read_table(spark, tables_dir, "documents")
+    return neardup.near_duplicates(docs, work_dir(spark, "neardup"))
+
+
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that lie inside a ten-word passage of a benchmark item."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
