@@ -80,8 +80,8 @@ def write_store(
         encoder = word_encoder(spec)
         zstd = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary))
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 250):
+                part = batch.slice(at, 250)
                 ids = part.column(0).to_pylist()
                 counts, frames = [], []
                 for raw in encoder.encode(part.column(1).to_pylist()):
@@ -155,7 +155,8 @@ def store_summary(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for b in batch.to_pylist():
+            for row in range(batch.num_rows):
+                b = batch.slice(row, 1).to_pylist()[0]
                 ends = [*b["offsets"][1:], len(b["data"])]
                 ids = [decode(b["data"][a:z], b["dictionary"]) for a, z in zip(b["offsets"], ends)]
                 yield pa.RecordBatch.from_arrays(

@@ -20,7 +20,7 @@ class WordEncoder:
     tokenizer, go to the library whole. The results are the same either way.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 600_000):
+    def __init__(self, tokenizer_json: str, limit: int = 350_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
