@@ -50,7 +50,7 @@ def write_store(
     tokenizer: str,
     end_id: int | None = None,
     sample_docs: int = 500,
-    docs_per_shard: int = 20_000,
+    docs_per_shard: int = 10_000,
     block_bytes: int = 1 << 20,
 ) -> None:
     """Encode every whole text with a tokenizers file, append ``end_id``, and write the store.
@@ -121,7 +121,8 @@ def write_store(
 
     encoded = docs.mapInArrow(encode, "shard int, doc_id bigint, n bigint, frame binary")
     ordered = encoded.repartition(shards, "shard").sortWithinPartitions("shard", "doc_id", "n", "frame")
-    ordered.mapInArrow(pack, BLOCKS).write.mode("error").parquet(f"{folder}/blocks")
+    # Readers load a row group at a time, so groups are kept at a few blocks.
+    ordered.mapInArrow(pack, BLOCKS).write.mode("error").option("parquet.block.size", 8 * block_bytes).parquet(f"{folder}/blocks")
 
 
 @lru_cache(maxsize=2)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -11,6 +12,10 @@ import regex
 from tokenizers import Tokenizer
 
 
+#: A mark after a word and before a blank.
+LAST_MARK = re.compile(rb"(?<=[a-z0-9])([.,])(?=\s)")
+
+
 class WordEncoder:
     """Encodes texts to bytes of little-endian ids, without begin, end or padding ids.
 
@@ -29,11 +34,12 @@ class WordEncoder:
         self.special = [t["content"].encode().lower() for t in spec["added_tokens"]]
         self.fold = self._ids("A") == self._ids("a")
         self.limit, self.memo = limit, {}
-        self.pattern = None
+        self.pattern, self.marks_apart = None, False
         suffix = spec["model"].get("end_of_word_suffix")
         splits = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
         if suffix and splits and splits[0].get("behavior") == "Removed" and splits[0].get("invert"):
             self.pattern = regex.compile(splits[0]["pattern"]["Regex"])
+            self.marks_apart = self.pattern.findall("a1, b.") == ["a", "1", ",", "b", "."]
             vocab = self.tokenizer.get_vocab()
             self.ends = np.zeros(max(vocab.values()) + 1, dtype=bool)
             self.ends[[i for piece, i in vocab.items() if piece.endswith(suffix)]] = True
@@ -63,7 +69,8 @@ class WordEncoder:
             if not self.pattern or any(s in raw.lower() for s in self.special):
                 held.append(np.array(self._ids(text or ""), dtype=self.dtype).tobytes())
             else:
-                held.append((raw.lower() if self.fold else raw).split())
+                raw = raw.lower() if self.fold else raw
+                held.append((LAST_MARK.sub(rb" \1", raw) if self.marks_apart else raw).split())
             size += len(raw)
             if size >= chunk:
                 yield from self._joined(held)
