@@ -125,7 +125,8 @@ def without_repeats(docs: DataFrame, folder: str, length: int = 200, cell_contex
     contexts = contexts.select("anchor", "around", "times", "one.*").checkpoint()
     many = contexts.groupBy("anchor").agg(F.count("*").alias("contexts"))
     wanted = contexts.join(many, "anchor").groupBy("row_key").agg(F.collect_list(F.struct("anchor", "around", "at", "contexts")).alias("wanted"))
-    texts = docs.dropDuplicates(["row_key"]).join(wanted, "row_key").select("row_key", "raw", F.explode("wanted").alias("w"))
+    place = F.xxhash64("doc_id", "row_key").alias("row_key")
+    texts = docs.join(wanted, "row_key").select(place, "raw", F.explode("wanted").alias("w"))
     left = F.greatest(F.col("w.at") - reach, F.lit(0))
     cut = texts.select(
         "w.anchor", "w.around", "w.contexts", "w.at", left.alias("left"), "row_key",
@@ -136,6 +137,7 @@ def without_repeats(docs: DataFrame, folder: str, length: int = 200, cell_contex
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for cell in groups(batches, 3):
+            cell = _promising(cell, length)
             if cell.num_rows > 1:
                 held.append(cell)
                 size += cell.column(7).nbytes
@@ -180,6 +182,25 @@ def without_repeats(docs: DataFrame, folder: str, length: int = 200, cell_contex
     return joined.mapInArrow(remove, out)
 
 
+def _promising(cell: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The rows of a cell that can share a string of ``length`` bytes with another row.
+
+    Such a string holds the anchor and at least half of its other bytes on one side of it. A row
+    that shares neither half with any other row has no string in common with one.
+    """
+    half, sides = (length - PIECE) // 2, ({}, {})
+    keys = []
+    for at, left, text in zip(cell.column(4).to_pylist(), cell.column(5).to_pylist(), cell.column(7)):
+        raw, p = text.as_py(), at - left
+        before = raw[p - half : p] if p >= half else None
+        after = raw[p + PIECE : p + PIECE + half]
+        keys.append((before, after if len(after) == half else None))
+        for seen, key in zip(sides, keys[-1]):
+            seen[key] = seen.get(key, 0) + 1
+    wanted = [any(key is not None and seen[key] > 1 for seen, key in zip(sides, pair)) for pair in keys]
+    return cell if all(wanted) else cell.filter(pa.array(wanted))
+
+
 def _compared(cells: list[pa.RecordBatch], length: int) -> pa.RecordBatch:
     """What repeats in the surroundings of anchors, as spans relative to each anchor."""
     rows = pa.Table.from_batches(cells)
