@@ -129,6 +129,11 @@ START = VoteModel(
 )
 
 
+#: The largest share of sound texts that a rule may be thought to call junk. Without this bound the
+#: estimate can explain a rule that finds its own kind of junk alone as often being wrong.
+MOST_ERRORS = 0.01
+
+
 def fit_votes(voted: DataFrame, steps: int = 10, weight: float = 20.0) -> VoteModel:
     """Estimate a :class:`VoteModel` from the column ``votes`` of all rows.
 
@@ -151,7 +156,11 @@ def fit_votes(voted: DataFrame, steps: int = 10, weight: float = 20.0) -> VoteMo
             return {r: {k: share(r, k) for k in (SOUND, ABSTAIN, JUNK)} for r in RULES}
 
         sound = (total[0] + weight * START.sound) / (sum(total) + weight)
-        last, model = model.sound, VoteModel(sound, given(START.given_sound, 0), given(START.given_junk, 1))
+        given_sound = given(START.given_sound, 0)
+        for shares in given_sound.values():
+            errors = max(0.0, shares[JUNK] - MOST_ERRORS)
+            shares[JUNK], shares[ABSTAIN] = shares[JUNK] - errors, shares[ABSTAIN] + errors
+        last, model = model.sound, VoteModel(sound, given_sound, given(START.given_junk, 1))
         if abs(model.sound - last) < 1e-4:
             break
     return model
