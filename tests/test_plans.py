@@ -35,13 +35,6 @@ def test_layer_broadcasts_only_ranges(spark, tables):
     assert "BroadcastHashJoin" in plan
 
 
-def test_spread_only_small_inputs(spark):
-    from wxframe.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(1000).repartition(cores * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(1000).coalesce(1)
-    spread_out = spread(narrow)
-    assert spread_out.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
+def test_plans_do_not_depend_on_the_number_of_splits(spark, tables):
+    plan = plan_of(O.project_readings(spark, tables("sf0.01")))
+    assert "RoundRobin" not in plan

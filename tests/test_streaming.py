@@ -1,5 +1,6 @@
 """Streams and merges: equal to the batch jobs, with restarts that neither lose nor recount rows."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_rows_close, assert_same, rows_of
+from wxframe import schema as S
 from wxframe.plans import archives as AR
 from wxframe.plans import downloads as D
 from wxframe.plans import listings as LJ
@@ -103,13 +105,36 @@ def test_upsert_any_split_and_order(spark, tables, tmp_path):
     first = obs.where(F.xxhash64("STATION") % 2 == 0)
     second = obs.where(F.xxhash64("STATION") % 2 != 0)
     path = str(tmp_path / "table")
-    M.merge_monthly_batches(second, path)
-    M.merge_monthly_batches(first, path)
-    M.merge_monthly_batches(first, path)
-    M.merge_monthly_batches(obs, path)
+    M.merge_monthly_batches(second, path, "STATION")
+    M.merge_monthly_batches(first, path, "STATION")
+    M.merge_monthly_batches(first, path, "STATION")
+    M.merge_monthly_batches(obs, path, "STATION")
     assert_same(M.read_monthly_table(spark, path), Q.MONTHLY_MEANS, folder)
 
 
+def test_station_split_over_batches(spark, tables, tmp_path):
+    folder = tables("sf0.01")
+    obs = spark.read.parquet(f"{folder}/observations.parquet")
+    path = str(tmp_path / "table")
+    early = F.coalesce(F.col("DATE") < "2021-06-15", F.lit(False))
+    M.merge_monthly_batches(obs.where(early), path, F.lit("first"))
+    M.merge_monthly_batches(obs.where(~early), path, F.lit("second"))
+    assert_same(M.read_monthly_table(spark, path), Q.MONTHLY_MEANS, folder)
+    with pytest.raises(ValueError, match="other rows"):
+        M.merge_monthly_batches(obs, path, F.lit("second"))
+
+
+def test_fetched_file_without_data_rows(spark, tmp_path):
+    header = ",".join(f'"{c}"' for c in S.COLUMNS).encode()
+    row = (1, "http://x/1.csv", "1.csv", 200, dt.datetime(2024, 1, 1), bytearray(header))
+    fetch = spark.createDataFrame(
+        [row], "download_id long, url string, name string, status int, fetched_at timestamp_ntz, content binary")
+    path = str(tmp_path / "files")
+    version = M.merge_fetches(fetch, path)
+    assert M.merge_fetches(fetch, path) == version
+    assert [r.data_rows for r in M.fetched_files_summary(spark, path).collect()] == [0]
+
+
 def test_merge_fetches_idempotent(spark, tables, tmp_path):
     folder = tables("sf0.1")
     downloads = spark.read.parquet(f"{folder}/downloads.parquet")

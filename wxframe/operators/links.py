@@ -1,9 +1,10 @@
 """Links on listing pages: extraction, suffix filter, current listing, sample and file URLs.
 
-Extraction follows HTML's rules with JVM expressions: comments are removed, ``<a>`` start tags
-are found with tag and attribute names case-insensitive, attribute values may be double-quoted,
-single-quoted or bare, and anchors without ``href`` are skipped. Only values holding a character
-reference are handed to Python for decoding. Each page is one row, so the work spreads across
+Extraction follows HTML's rules with JVM expressions: one pattern reads a page from left to right
+as comments, script and style blocks and whole tags, so none can hide in another. ``<a>`` start
+tags are kept, with tag and attribute names case-insensitive. Attribute values may be
+double-quoted, single-quoted or bare, and anchors without ``href`` are skipped. Python decodes
+character references. Each page is one row, so the work spreads across
 tasks page by page.
 """
 
@@ -15,10 +16,15 @@ from pyspark.sql import functions as F
 from wxframe.functions.htmltext import parsed_hrefs, unescape_entities
 from wxframe.functions.names import archive_name, base_name, file_url
 
-# A comment runs to the next "-->", or to the end of the page when it is never closed.
-COMMENT_PATTERN = r"(?s)<!--.*?(?:-->|\z)"
-# An <a> start tag: "<a" followed by a blank, "/" or ">", then quoted values or other text.
-ANCHOR_PATTERN = r"""(?i)<a(?=[\s/>])(?:"[^"]*"|'[^']*'|[^"'>])*>"""
+# The rest of a tag after its name: quoted values or other text. Possessive, so that a long value
+# is read in one step and never tried again.
+_TAG_REST = r"""(?=[\s/>])(?:"[^"]*+"|'[^']*+'|[^"'>]++)*+>"""
+# Comments and script or style blocks run to their end mark, or to the end of an unclosed page.
+MARKUP_PATTERN = (
+    r"(?is)<!--.*?(?:-->|\z)"
+    rf"|<(script|style){_TAG_REST}.*?(?:</\1(?=[\s/>])|\z)"
+    rf"|</?[a-z][^\s/>]*+{_TAG_REST}"
+)
 # One attribute: a name, then optionally "=" and a quoted or bare value.
 ATTRIBUTE_PATTERN = r"""([^\s"'>/=][^\s/=>]*)(?:\s*=+\s*('[^']*'|"[^"]*"|(?!['"])[^>\s]*))?"""
 
@@ -41,8 +47,8 @@ def _href_attributes(tag: Column) -> Column:
 
 def anchors(html: Column) -> Column:
     """``<a>`` start tags outside comments, in document order."""
-    clean = F.regexp_replace(html, COMMENT_PATTERN, "")
-    return F.regexp_extract_all(clean, F.lit(ANCHOR_PATTERN), 0)
+    markup = F.regexp_extract_all(html, F.lit(MARKUP_PATTERN), 0)
+    return F.filter(markup, lambda tag: tag.rlike(r"^<[aA][\s/>]"))
 
 
 def raw_links(html: Column) -> Column:

@@ -36,8 +36,8 @@ def drawn_links(targets: DataFrame, listings: DataFrame, seed: int = 0) -> DataF
 
 
 def latest_ok_fetches(downloads: DataFrame) -> DataFrame:
-    """Per url, the newest status-200 fetch (ties: larger id): ``url, download_id, content``."""
-    ok = downloads.where(F.col("status") == 200)
+    """Per url, the newest status-200 fetch with a body (ties: larger id): ``url, download_id, content``."""
+    ok = downloads.where((F.col("status") == 200) & F.col("content").isNotNull())
     best = ok.groupBy("url").agg(
         F.max_by(F.struct("download_id", "content"), F.struct("fetched_at", "download_id")).alias("w")
     )

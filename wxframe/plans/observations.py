@@ -19,14 +19,14 @@ from wxframe.operators import aggregates as A
 from wxframe.operators import geo as G
 from wxframe.operators import quality as Q
 from wxframe.operators import readings as R
-from wxframe.sources.tables import read_table, spread, work_dir
+from wxframe.sources.tables import read_table, work_dir
 
 WIND_AND_TEMPERATURE = ("temperature", "wind")
 
 
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The observation records without header rows, spread over the cluster's cores."""
-    return spread(R.drop_header_rows(read_table(spark, tables_dir, "observations")))
+    """The observation records without header rows."""
+    return R.drop_header_rows(read_table(spark, tables_dir, "observations"))
 
 
 def _labels(measures: Sequence[str]) -> list[str]:
@@ -217,7 +217,7 @@ def duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Storage order comes from the scan itself, so the rows are not spread first."""
+    """Corrections stored after a station's later reports, found by the scan's own row order."""
     return Q.late_reports(R.drop_header_rows(read_table(spark, tables_dir, "observations")))
 
 

@@ -53,21 +53,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin rows across the cluster when the input has fewer splits than cores.
-
-    A small table stored as one Parquet row group is read by a single task, which would then
-    run every expression of the job alone. Large inputs already have at least as many splits
-    as cores and are returned unchanged, so this never adds a shuffle at scale. Column pruning
-    still reaches the scan through the repartition.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if splits >= target:
-        return df
-    return df.repartition(target)

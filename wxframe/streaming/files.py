@@ -138,14 +138,14 @@ def stream_observation_files(spark: SparkSession, watch_dir: str, out_dir: str,
     """
     out = out_dir.rstrip("/")
     totals = Snapshots(f"{out}/monthly", MONTHLY_STATE)
-    reader = spark.readStream.format("text").option("cleanSource", clean)
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("cleanSource", clean)
     if clean == "archive":
         reader = reader.option("sourceArchiveDir", archive_dir)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     lines = reader.load(watch_dir).select(
         F.col("_metadata.file_path").alias("file"),
-        F.regexp_replace("value", "^" + C.BOM, "").alias("line"),
+        F.regexp_replace("value", "^" + C.BOM + r"|\r\z", "").alias("line"),
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
