@@ -25,7 +25,7 @@ class WordEncoder:
     tokenizer, go to the library whole. The results are the same either way.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 350_000):
+    def __init__(self, tokenizer_json: str, limit: int = 150_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -61,7 +61,7 @@ class WordEncoder:
             else:
                 self.memo.update((w, np.array(self._ids(t), dtype=self.dtype).tobytes()) for w, t in zip(part, texts))
 
-    def encode(self, texts: Iterable[str | None], chunk: int = 1 << 20) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None], chunk: int = 1 << 18) -> Iterator[bytes]:
         """The ids of each text in order; NULL counts as empty. Holds about ``chunk`` bytes of words."""
         held, size = [], 0
         for text in texts:
