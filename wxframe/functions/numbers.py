@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 # Plain decimal text: optional sign, digits with an optional fraction (or a bare fraction),
 # optional exponent.
 DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-NUMBER_PATTERN = "^" + DECIMAL + r"\z"
+# "(?![\s\S])" is the very end of the text; "$" would allow a line break after it.
+NUMBER_PATTERN = "^" + DECIMAL + r"(?![\s\S])"
 # A number followed by letters, as a flagged reading such as 45s or 10.00V.
-FLAGGED_PATTERN = "^" + DECIMAL + r"[A-Za-z]+\z"
+FLAGGED_PATTERN = "^" + DECIMAL + r"[A-Za-z]+(?![\s\S])"
 
 # Cell kinds reported by the quality report, in the order they are tested.
 KINDS = ("empty", "number", "flagged", "star", "trace", "variable", "other")
