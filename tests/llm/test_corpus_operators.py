@@ -191,13 +191,13 @@ def test_token_files_round_trip(spark, docs, none, tmp_path):
 
 def test_pseudonyms_keep_format_and_links(spark, none):
     # All personal data below is invented for this test.
-    texts = ["card 4539148803436467 on 2021-03-04, ann.b@mail.example", "again 4539 1488 0343 6467!", None, "", "no 2021-13-45"]
+    texts = ["card 4539148803436467 on 2021-03-04, ann.b@mail.example", "again 4539 1488 0343 6467!", None, "", "no 2021-13-45, order 4539148803436468"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     a, b, c, d, e = [r.text for r in pseudonyms.pseudonymised(docs, "key").orderBy("doc_id").collect()]
     card = re.search(r"\d{16}", a)[0]
     assert card != "4539148803436467" and pseudonyms.luhn_digit(card[:-1]) == card[-1]
     assert re.search(r"again (.*)!", b)[1].replace(" ", "") == card and "ann.b@" not in a
-    assert (c, d, e) == (None, "", "no 2021-13-45")
+    assert (c, d, e) == (None, "", "no 2021-13-45, order 4539148803436468")
     shuffled = {pseudonyms.permuted(i, 7, 11, b"k", "t") for i in range(77)}
     assert shuffled == set(range(77))
     assert pseudonyms.pseudonymised(none, "key").count() == 0

@@ -124,7 +124,7 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
         return ".".join(map(str, value.to_bytes(4)))
     if kind == "card":
         if luhn_digit(plain[:-1]) != plain[-1]:
-            return _refill(found, permuted_text(plain, key, "number"))
+            return None
         body = permuted_text(plain[:-1], key, kind)
         return _refill(found, body + luhn_digit(body))
     if kind == "iban":
@@ -157,7 +157,8 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """Every row of ``docs`` with pseudonyms in ``text``, ``n_private`` and ``private_kinds``.
 
     ``private_kinds`` maps each kind found to its number. Texts without such values, empty and
-    NULL ones stay as they are. Other columns are kept; rows are neither moved nor dropped.
+    NULL ones stay as they are, and so do numbers and dates whose check fails: an order number of
+    16 digits is no card number. Other columns are kept; rows are neither moved nor dropped.
     """
     secret = hashlib.sha256(key.encode()).digest()
 
