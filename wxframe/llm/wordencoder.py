@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 
 #: A mark after a word and before a blank.
-LAST_MARK = re.compile(rb"(?<=[a-z0-9])([.,])(?=\s)")
+LAST_MARK = re.compile(rb"([.,])(?<=[a-z0-9].)(?=\s)")
 
 
 class WordEncoder:
@@ -23,6 +23,8 @@ class WordEncoder:
     one after the other. For such a tokenizer only words not met before go to the library, many
     at a time. Texts that contain one of its special tokens, and all texts of any other
     tokenizer, go to the library whole. The results are the same either way.
+
+    Beyond ``limit`` words, those not met again since the last time are forgotten.
     """
 
     def __init__(self, tokenizer_json: str, limit: int = 150_000):
@@ -33,7 +35,7 @@ class WordEncoder:
         spec = json.loads(tokenizer_json)
         self.special = [t["content"].encode().lower() for t in spec["added_tokens"]]
         self.fold = self._ids("A") == self._ids("a")
-        self.limit, self.memo = limit, {}
+        self.limit, self.memo, self.earlier = limit, {}, {}
         self.pattern, self.marks_apart = None, False
         suffix = spec["model"].get("end_of_word_suffix")
         splits = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
@@ -66,10 +68,11 @@ class WordEncoder:
         held, size = [], 0
         for text in texts:
             raw = (text or "").encode()
-            if not self.pattern or any(s in raw.lower() for s in self.special):
+            lower = raw.lower()
+            if not self.pattern or any(s in lower for s in self.special):
                 held.append(np.array(self._ids(text or ""), dtype=self.dtype).tobytes())
             else:
-                raw = raw.lower() if self.fold else raw
+                raw = lower if self.fold else raw
                 held.append((LAST_MARK.sub(rb" \1", raw) if self.marks_apart else raw).split())
             size += len(raw)
             if size >= chunk:
@@ -79,9 +82,11 @@ class WordEncoder:
 
     def _joined(self, held: list) -> Iterator[bytes]:
         if len(self.memo) > self.limit:
-            self.memo.clear()
+            self.earlier, self.memo = self.memo, {}
         new = set().union(*(h for h in held if isinstance(h, list))) - self.memo.keys()
-        self._learn(list(new))
+        known = new & self.earlier.keys()
+        self.memo.update((w, self.earlier[w]) for w in known)
+        self._learn(list(new - known))
         for h in held:
             yield b"".join(map(self.memo.__getitem__, h)) if isinstance(h, list) else h
 
