@@ -19,8 +19,8 @@ def keep_sound_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return neardup.keep_distinct(docs, work_dir(spark, "neardup"))
+    """Keep one document of each group linked by a similarity of 0.8 or more."""
+    return neardup.keep_distinct(docs, work_dir(spark, "neardup"), percent=80)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

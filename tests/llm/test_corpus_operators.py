@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from wxframe.llm import (
     decontaminate,
     mixing,
@@ -107,6 +108,16 @@ def test_near_copies_split_over_cells(spark, tmp_path):
     assert {r.component_id for r in got} == {0}
 
 
+def test_pipeline_drops_near_copies_from_a_similarity_of_80_percent(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles
+    rows = [(1, " ".join(words)), (2, " ".join(words[:-10] + [f"x{i}" for i in range(10)])), (3, " ".join(words[:-12] + [f"y{i}" for i in range(12)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")  # 90 and 88 of 110 and 112 are shared
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").orderBy("doc_id").collect()] == [1, 3]
+    for percent in (80, 85):
+        hashes = neardup.band_rows(percent / 100, 1e-4)
+        assert (1 - (percent / 100) ** hashes) ** (neardup.HASHES // hashes) <= 1e-4
+
+
 def test_benchmark_passages(spark, docs, none):
     texts = [t for _, t, *_ in invented()]
     items = [(1, " ".join(texts[6].split()[5:30])), (2, "One, TWO"), (3, None), (4, "?!"), (None, texts[7])]

@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 from wxframe.llm.graph import components
 from wxframe.llm.groups import groups, in_cells
 
-BANDS, ROWS, BATCH = 20, 6, 30  # 20 bands of 6 hashes miss a pair of similarity 0.85 once in 10,000
-HASHES = BANDS * ROWS
+HASHES, BATCH = 120, 30
 _random = np.random.default_rng(20240229)
 FACTORS = _random.integers(0, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
 OFFSETS = _random.integers(0, 1 << 32, HASHES, dtype=np.uint32)
-MIX = _random.integers(0, 1 << 63, max(5, ROWS), dtype=np.uint64) | np.uint64(1)
+MIX = _random.integers(0, 1 << 63, 6, dtype=np.uint64) | np.uint64(1)
 
 
 def shingles(text: str | None, words: int = 5) -> np.ndarray:
@@ -57,9 +56,19 @@ def signature(found: np.ndarray) -> np.ndarray:
     return least
 
 
-def band_keys(least: np.ndarray) -> np.ndarray:
-    mixed = np.arange(BANDS, dtype=np.uint64) + np.uint64(1)
-    for column in least.reshape(BANDS, ROWS).T:
+def band_rows(similarity: float, miss: float) -> int:
+    """Hashes in a band: as many as still let a pair of ``similarity`` share a band.
+
+    The probability that it shares none is at most ``miss``, if bands of one hash reach that.
+    """
+    fitting = (r for r in range(HASHES, 0, -1) if HASHES % r == 0 and (1 - similarity**r) ** (HASHES // r) <= miss)
+    return next(fitting, 1)
+
+
+def band_keys(least: np.ndarray, rows: int) -> np.ndarray:
+    bands = HASHES // rows
+    mixed = np.arange(bands, dtype=np.uint64) + np.uint64(1)
+    for column in least.reshape(bands, rows).T:
         mixed = (mixed ^ column.astype(np.uint64)) * MIX[0]
         mixed ^= mixed >> np.uint64(31)
     return mixed.view(np.int64)
@@ -140,6 +149,7 @@ def near_duplicates(
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    per_band = band_rows(percent / 100, miss)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,10 +159,10 @@ def near_duplicates(
                     found = shingles(text.as_py())
                     least = signature(found)
                     key = xxhash.xxh3_128(found.tobytes()).digest()
-                    rows.append((len(found), key, least.astype(np.uint8).tobytes(), band_keys(least)))
+                    rows.append((len(found), key, least.astype(np.uint8).tobytes(), band_keys(least, per_band)))
                 n, keys, signatures, bands = zip(*rows)
                 flat = pa.array(np.concatenate(bands))
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * BANDS), flat)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * (HASHES // per_band)), flat)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(n, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary()), lists],
                     ["doc_id", "n", "key", "signature", "bands"],
