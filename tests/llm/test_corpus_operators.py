@@ -214,6 +214,29 @@ def test_pseudonyms_keep_format_and_links(spark, none):
     assert pseudonyms.pseudonymised(none, "key").count() == 0
 
 
+def test_numbers_next_to_other_groups_are_replaced():
+    # All personal data below is invented for this test.
+    card, account = "4539 1488 0343 6467", "AT61 1904 3002 3457 3201"
+    for text, number, kind in [
+        (f"{card} 12/27", card, "card"),
+        (f"12 {card}", card, "card"),
+        (f"01 {card} 12", card, "card"),
+        (f"{account} BIC OPSKATWW", account, "iban"),
+        ("call 0049 151 2345 6789 now", "0049 151 2345 6789", "phone"),
+        ("call +49 151 2345 6789 2021", "+49 151 2345 6789", "phone"),
+        ("id 12345 123-45-6789", "123-45-6789", "ssn"),
+        ("call 030.123.456.78", "030.123.456.78", "phone"),
+        ("1234567890 192.168.0.1", "192.168.0.1", "ip"),
+    ]:
+        before, after = text.split(number)
+        got, counts = pseudonyms.replaced(text, b"key")
+        assert got.startswith(before) and got.endswith(after) and len(counts) == 1 and counts[kind] == 1, (text, got)
+        new = got[len(before) : len(got) - len(after)]
+        assert new != number and pseudonyms.pseudonym(kind, new, b"key"), (text, got)
+    for text in ("order 4539 1488 0343 6468", "order 4539 1488 0343 6468 12/27", "AT61 1904 3002 3457 3202", "0000-00-00", "300.1.22.333"):
+        assert pseudonyms.replaced(text, b"key") == (text, {})
+
+
 def test_url_rules_and_host_list(spark, tmp_path):
     urls = ["http://A.Example.ORG/en/12?x", "http://b.com/de/", "http://b.com", None, "b.com/de/", "https://casino.net/", "x://y.org"]
     pages = spark.createDataFrame([(i, u, "own") for i, u in enumerate(urls)], "page_id long, url string, rule string")

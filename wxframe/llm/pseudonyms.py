@@ -33,6 +33,10 @@ FORMATS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,4}(?![\w-])|(?<![\w+])\+\d{8,15}\b",
 }
 PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in FORMATS.items()))
+#: Each format alone, in the same order.
+SINGLE = {kind: re.compile(pattern) for kind, pattern in FORMATS.items()}
+#: Groups that card numbers are written in. Digits in such groups are one number, valid or not.
+CARD_GROUPS = re.compile(r"(?<!\d)(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5}|\d{13,19})(?!\d)")
 #: A text without any of these holds nothing that the formats match.
 MARKS = re.compile("[0-9@=:]")
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
@@ -139,18 +143,53 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
     return permuted_text(found, key, kind)
 
 
-def replaced(text: str, key: bytes) -> tuple[str, Counter]:
-    """``text`` with every value replaced, and how many of each kind were."""
-    counts: Counter = Counter()
+def valid_at(text: str, start: int, end: int, kind: str, key: bytes) -> tuple[int, str] | None:
+    """End and pseudonym of the longest valid value of a kind at ``start`` that ends at ``end`` or a separator before."""
+    ends = [end]
+    if kind in ("iban", "card") or (kind == "phone" and text[start] in "+(0"):
+        ends += [i for i in range(end - 1, start, -1) if text[i] in " -."]
+    for stop in ends:
+        m = SINGLE[kind].match(text, start, stop)
+        if not m or m.end() != stop:
+            continue
+        if kind == "phone" and any(
+            (card := CARD_GROUPS.match(text, i)) and card.end() > stop and pseudonym("card", card[0], key)
+            for i in range(start + 1, stop)
+        ):
+            continue  # would take the first groups of a card number
+        if (name := pseudonym(kind, m[0], key)) is not None:
+            return stop, name
+    return None
 
-    def new(m: re.Match) -> str:
-        name = pseudonym(m.lastgroup, m[0], key)
-        if name is None:
-            return m[0]
-        counts[m.lastgroup] += 1
-        return name
 
-    return PATTERN.sub(new, text), counts
+def replaced(text: str, key: bytes) -> tuple[str, Counter]:
+    """``text`` with every value replaced, and how many of each kind were.
+
+    A match can take in what stands next to a number, such as the expiry date after a card
+    number. So where its check fails, shorter numbers are tried, then the formats further down,
+    then what starts at its next group.
+    """
+    counts: Counter = Counter()
+    out: list[str] = []
+    kinds = list(FORMATS)
+    copied = at = failed = 0
+    while m := PATTERN.search(text, at):
+        start, found = m.start(), None
+        for kind in kinds[kinds.index(m.lastgroup) :]:
+            if kind == "phone" and (m.lastgroup == "date" or (start < failed or m.lastgroup == "ip") and text[start] not in "+(0"):
+                continue  # an impossible date or address, or the rest of a number that failed
+            here = m if kind == m.lastgroup else SINGLE[kind].match(text, start)
+            if here and (found := valid_at(text, start, here.end(), kind, key)):
+                break
+        if found:
+            out += text[copied:start], found[1]
+            copied = at = found[0]
+            counts[kind] += 1
+            continue
+        failed = max(failed, m.end())
+        whole = m if m.lastgroup == "date" else CARD_GROUPS.match(text, start)
+        at = whole.end() if whole else next((i for i in range(start + 1, m.end()) if text[i] in " -"), m.end())
+    return "".join(out) + text[copied:], counts
 
 
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
