@@ -261,3 +261,11 @@ def test_page_text(spark, tmp_path):
     got = [r.text for r in pagetext.main_texts(pages, f"{tmp_path}/a").orderBy("page_id").collect()]
     assert got == ["A & b\none and some bold text\nSecond line", "A & b\ntwo and some bold text\nSecond line", "", "", "T\nx y"]
     assert pagetext.main_texts(pages.limit(0), f"{tmp_path}/b").count() == 0
+
+
+def test_only_whole_names_mark_text_as_outside():
+    page = (
+        "<article><h2 id='related-work'>A</h2><h2 id='search'>B</h2><section id='social-history'><p>C</p></section>"
+        "<div class='post cookie-notice'>D</div><div id=sidebar-left>E</div><div data-id='comments'>F</div></article>"
+    )
+    assert [text for path, text, _ in pagetext.blocks(page) if "!" not in path] == ["A", "B", "C", "F"]

@@ -35,12 +35,18 @@ ENDS["tr"] = ({"tr", "td", "th"}, {"table"})
 
 #: Elements around text that is never part of an article.
 OUTSIDE = set("head nav footer aside form menu dialog button select search fieldset".split())
-#: Words of class, id or role that mark such elements.
+#: A class, id or role made of these words, and of words for a place or part, marks such elements.
 OUTSIDE_WORDS = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer gdpr login masthead menu menubar modal nav navbar navigation newsletter notice notices notification pagination "
     "popup promo related replies search share sharing sidebar signup social sponsor sponsored subscribe teaser widget".split()
 )
+PART_WORDS = set(
+    "area bar bottom box button buttons container footer global header inner item items left link links list main post posts "
+    "primary right secondary section site slot top unit".split()
+)
+#: Elements whose ids are made from their text.
+TEXT_BLOCKS = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -49,7 +55,19 @@ TOKEN = re.compile(
     r"|</?[a-zA-Z!?][^>]*>",
     re.S | re.I,
 )
-MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+MARKS = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+
+
+def names_furniture(name: str, attributes: str) -> bool:
+    """Whether a whole class, id or role of an element names a part of the page around articles."""
+    for kind, value in MARKS.findall(attributes):
+        if kind.lower() == "id" and name in TEXT_BLOCKS:
+            continue
+        for mark in value.strip("\"'").lower().split():
+            words = set(re.findall(r"[^\W\d_]+", mark))
+            if words & OUTSIDE_WORDS and words <= OUTSIDE_WORDS | PART_WORDS:
+                return True
+    return False
 
 
 def blocks(page: str) -> list[tuple[str, str, int]]:
@@ -106,10 +124,9 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
                 del stack[i:]
                 break
         if name != "hr":
-            words = set(re.findall(r"[a-z]+", " ".join(MARKS.findall(m["more"])).lower())) if m["more"] else set()
             in_article = any(n in ("article", "main") for n, _ in stack)
             outside = name in OUTSIDE or (name == "header" and not in_article)
-            outside |= name not in ("html", "body", "article", "main") and bool(words & OUTSIDE_WORDS)
+            outside |= name not in ("html", "body", "article", "main") and names_furniture(name, m["more"])
             stack.append((name, name + "!" * outside))
     parts.append(page[at:])
     flush()
