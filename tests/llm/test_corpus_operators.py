@@ -269,3 +269,20 @@ def test_only_whole_names_mark_text_as_outside():
         "<div class='post cookie-notice'>D</div><div id=sidebar-left>E</div><div data-id='comments'>F</div></article>"
     )
     assert [text for path, text, _ in pagetext.blocks(page) if "!" not in path] == ["A", "B", "C", "F"]
+
+
+def test_wrapper_tells_host_texts_from_articles():
+    menu = "<ul><li><a href=/>Home</a><li><a href=/n>News</a></ul>"
+    plain = menu + "<div><h1>Title {0}</h1><section><p>Some long text of page {0}</section><ol><li><a href=x>Source {0}</a></ol></div><div>Hint</div>"
+    marked = menu + "<article><p>Article {0} with text<p>Please register</article><div>Other {0}</div>"
+    pages = [pagetext.blocks(p.format(i)) for i in range(4) for p in (plain, marked)]
+    wrapper = pagetext.page_wrapper(pages[0])
+    for page in pages[1:]:
+        wrapper = pagetext.both(wrapper, pagetext.page_wrapper(page))
+    known = set(pagetext.host_texts(wrapper))
+    assert pagetext.article(pages[0], known) == "Title 0\nSome long text of page 0\nSource 0"
+    assert pagetext.article(pages[1], known) == "Article 0 with text"
+    copies = pagetext.page_wrapper(pages[0])
+    for _ in range(3):
+        copies = pagetext.both(copies, pagetext.page_wrapper(pages[0]))
+    assert "Some long text of page 0" in pagetext.article(pages[0], set(pagetext.host_texts(copies)))

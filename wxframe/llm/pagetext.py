@@ -3,7 +3,8 @@
 A page is read as a stream of text blocks, each known by the elements around it. Pages of a host
 are aligned one after the other: blocks that repeat become a repeated group, blocks that only some
 pages have become optional, and text that differs becomes a slot. The result is a union-free
-regular expression of the host's pages, the wrapper. It tells which slots hold the article.
+regular expression of the host's pages, the wrapper. It tells which text is the host's own, like
+menus and notices, and which belongs to the single page.
 """
 
 from __future__ import annotations
@@ -11,11 +12,11 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -124,8 +125,8 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
                 del stack[i:]
                 break
         if name != "hr":
-            in_article = any(n in ("article", "main") for n, _ in stack)
-            outside = name in OUTSIDE or (name == "header" and not in_article)
+            within_article = any(n in ("article", "main") for n, _ in stack)
+            outside = name in OUTSIDE or (name == "header" and not within_article)
             outside |= name not in ("html", "body", "article", "main") and names_furniture(name, m["more"])
             stack.append((name, name + "!" * outside))
     parts.append(page[at:])
@@ -147,11 +148,38 @@ def folded(paths: list[str], longest: int = 4) -> list[tuple[str, bool]]:
     return items
 
 
+def in_article(path: str) -> bool:
+    return not {"article", "main"}.isdisjoint(path.split("/"))
+
+
+def candidates(found: list[tuple[str, str, int]]) -> list[tuple[str, str, int]]:
+    """The blocks that can be article text: those in ``article`` or ``main``, on a page without them all unmarked ones."""
+    usable = [b for b in found if "!" not in b[0]]
+    return [b for b in usable if in_article(b[0])] or usable
+
+
+def text_key(path: str, text: str) -> str:
+    return xxhash.xxh3_64_hexdigest(f"{path}\n{text}")
+
+
+def joined(texts: dict[str, int], more: dict[str, int], most: int = 1000) -> dict[str, int]:
+    """Pages for each text of a slot, added up in ``texts``.
+
+    Of very many texts the rare ones are forgotten. What the last one forgotten counted is taken
+    off all, so no text ever counts for more pages than it is on.
+    """
+    for key, pages in more.items():
+        texts[key] = texts.get(key, 0) + pages
+    if len(texts) > 2 * most:
+        least = sorted(texts.values(), reverse=True)[most]
+        texts = {key: pages - least for key, pages in texts.items() if pages > least}
+    return texts
+
+
 def aligned(wrapper: list[list], page: list[list]) -> list[list]:
-    """One wrapper for both. Items are ``[path, repeated, optional, text, chars, link chars]``.
+    """One wrapper for both. Items are ``[path, repeated, optional, pages for each text]``.
 
-    Matching items join, and their text becomes a slot (None) unless it is the same. An item that
-    only one side has becomes optional in its place.
+    Matching items join. An item that only one side has becomes optional in its place.
     """
     a, b = [i[0] for i in wrapper], [i[0] for i in page]
     if a != b:
@@ -163,13 +191,13 @@ def aligned(wrapper: list[list], page: list[list]) -> list[list]:
     while i < len(a) or j < len(b):
         if i < len(a) and j < len(b) and a[i] == b[j]:
             x, y = wrapper[i], page[j]
-            out.append([x[0], x[1] or y[1], x[2] or y[2], x[3] if x[3] == y[3] else None, x[4] + y[4], x[5] + y[5]])
+            out.append([x[0], x[1] or y[1], x[2] or y[2], joined(x[3], y[3])])
             i, j = i + 1, j + 1
         elif j == len(b) or (i < len(a) and best[i + 1][j] >= best[i][j + 1]):
-            out.append([*wrapper[i][:2], True, *wrapper[i][3:]])
+            out.append([*wrapper[i][:2], True, wrapper[i][3]])
             i += 1
         else:
-            out.append([*page[j][:2], True, *page[j][3:]])
+            out.append([*page[j][:2], True, page[j][3]])
             j += 1
     return once(out)
 
@@ -179,50 +207,61 @@ def once(items: list[list]) -> list[list]:
     first: dict[str, list] = {}
     for item in items:
         if (known := first.setdefault(item[0], item)) is not item:
-            known[1], known[3] = True, None
-            known[4], known[5] = known[4] + item[4], known[5] + item[5]
+            known[1], known[3] = True, joined(known[3], item[3])
     return list(first.values())
 
 
-def page_wrapper(found: list[tuple[str, str, int]]) -> list[list]:
-    """The wrapper of a single page."""
-    first = {path: text for path, text, _ in reversed(found)}
-    chars, linked = defaultdict(int), defaultdict(int)
-    for path, text, links in found:
-        chars[path] += len(text)
-        linked[path] += links
-    items = once([[path, repeated, False, None if repeated else first[path], 0, 0] for path, repeated in folded([p for p, _, _ in found])])
-    return [[*i[:4], chars[i[0]], linked[i[0]]] for i in items]
+def page_wrapper(found: list[tuple[str, str, int]]) -> list:
+    """The wrapper of a single page: pages with and without an article element, and the items."""
+    found = candidates(found)
+    texts: dict[str, dict[str, int]] = {}
+    for path, text, _ in found:
+        texts.setdefault(path, {})[text_key(path, text)] = 1
+    items = once([[path, repeated, False, {}] for path, repeated in folded([p for p, _, _ in found])])
+    marked = bool(found) and in_article(found[0][0])
+    return [int(marked), int(bool(found) and not marked), [[*i[:3], texts[i[0]]] for i in items]]
 
 
-def content_paths(wrapper: list[list]) -> list[str]:
-    """The paths whose slots hold the article.
+def both(wrapper: list, other: list) -> list:
+    """The wrapper of all pages of two wrappers."""
+    return [wrapper[0] + other[0], wrapper[1] + other[1], aligned(wrapper[2], other[2])]
 
-    Those inside ``article`` or ``main``, if the host has them. Else those in the smallest element
-    that holds most of the text that changes from page to page and isn't made of links.
+
+def host_texts(wrapper: list, least_pages: int = 4) -> list[str]:
+    """Keys of the texts that are no slots: the same in the same place on most pages of the host.
+
+    A text on fewer than ``least_pages`` may as well come from copies of one article.
+
+    Pages with an article element and pages without one are compared among themselves. Headings
+    always count as slots, as many articles have the same ones.
+    """
+    out = []
+    for path, _, _, texts in wrapper[2]:
+        pages = wrapper[0] if in_article(path) else wrapper[1]
+        if not re.search(r"(?:^|/)h[1-6](?:/|$)", path):
+            out += [key for key, n in texts.items() if n >= least_pages and 2 * n > pages]
+    return out
+
+
+def article(found: list[tuple[str, str, int]], known: set[str]) -> str:
+    """The article among a page's blocks, without the texts ``known`` to be the host's own.
+
+    These stay where they are most of the page's text outside links: it is then a copy of others.
     """
-    usable = [i for i in wrapper if "!" not in i[0]]
-    inside = [i[0] for i in usable if {"article", "main"} & set(i[0].split("/"))]
-    if inside:
-        return inside
-    slots = [i for i in usable if i[3] is None and 2 * i[5] < i[4]] or usable
-    total = sum(i[4] for i in slots)
-    held: dict[str, int] = defaultdict(int)
-    for path, *_, chars, _ in slots:
-        steps = path.split("/")
-        for n in range(len(steps)):
-            held["/".join(steps[:n])] += chars
-    root = max((p for p, n in held.items() if 10 * n >= 7 * total), key=len, default="")
-    return [i[0] for i in usable if i[0].startswith(root) and 2 * i[5] < max(i[4], 1)]
+    usable = candidates(found)
+    own = [b for b in usable if text_key(*b[:2]) not in known] if known else usable
+    size = lambda some: sum(len(text) - linked for _, text, linked in some)
+    return "\n".join(text for _, text, _ in (own if own and 2 * size(own) >= size(usable) else usable))
 
 
 def main_texts(pages: DataFrame, folder: str) -> DataFrame:
     """Every row of ``pages`` with the article in ``text`` and its length in ``n_chars``.
 
     Blocks are joined by line breaks in page order. NULL, empty and textless pages give an empty
-    text. Pages with a NULL or malformed url form one host. Pages that have none of their host's
-    article elements give all text outside menus, headers, forms and the like. Columns of
-    ``pages`` named ``text`` or ``n_chars`` are replaced.
+    text. Pages with a NULL or malformed url form one host. Pages without an article element give
+    all text outside menus, headers, forms and the like. Text that most pages of a host share is
+    left out; hosts of less than four pages don't show it. Columns of ``pages`` named ``text`` or
+    ``n_chars`` are replaced.
 
     Each task first joins its own pages of a host to one wrapper, so a host with a large share of
     all pages is combined before the shuffle. Wrappers are written to ``folder``.
@@ -231,43 +270,48 @@ def main_texts(pages: DataFrame, folder: str) -> DataFrame:
     host = url_parts(F.col("url").cast("string"))[0]
 
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wrappers: dict[str, list[list]] = {}
+        wrappers: dict[str, list] = {}
+        texts = 0
         for batch in batches:
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = page_wrapper(blocks(page.as_py() or ""))
-                wrappers[host] = aligned(wrappers[host], found) if host in wrappers else found
-            if len(wrappers) > 20_000:
-                yield rows(wrappers)
-                wrappers = {}
+                texts += sum(len(item[3]) for item in found[2])
+                wrappers[host] = both(wrappers[host], found) if host in wrappers else found
+                if texts > 300_000:
+                    yield rows(wrappers)
+                    wrappers, texts = {}, 0
         yield rows(wrappers)
 
-    def rows(wrappers: dict[str, list[list]]) -> pa.RecordBatch:
+    def rows(wrappers: dict[str, list]) -> pa.RecordBatch:
         columns = [pa.array(list(wrappers), pa.string()), pa.array([json.dumps(w) for w in wrappers.values()], pa.string())]
         return pa.RecordBatch.from_arrays(columns, ["wrapper_host", "wrapper"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wrappers: dict[str, list[list]] = {}
+        def row() -> pa.RecordBatch:
+            columns = [pa.array([last], pa.string()), pa.array([host_texts(wrapper)], pa.list_(pa.string()))]
+            return pa.RecordBatch.from_arrays(columns, ["wrapper_host", "host_texts"])
+
+        last = wrapper = None
         for batch in batches:
             for host, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = json.loads(text)
-                wrappers[host] = aligned(wrappers[host], found) if host in wrappers else found
-        columns = [pa.array(list(wrappers), pa.string()), pa.array([content_paths(w) for w in wrappers.values()], pa.list_(pa.string()))]
-        yield pa.RecordBatch.from_arrays(columns, ["wrapper_host", "article_paths"])
-
-    partial = pages.select(host, F.col("html").cast("string")).mapInArrow(infer, "wrapper_host string, wrapper string").repartition("wrapper_host")
-    partial.mapInArrow(join, "wrapper_host string, article_paths array<string>").write.mode("error").parquet(folder)
+                if wrapper and host != last:
+                    yield row()
+                    wrapper = None
+                last, wrapper = host, both(wrapper, found) if wrapper else found
+        if wrapper:
+            yield row()
+
+    partial = pages.select(host, F.col("html").cast("string")).mapInArrow(infer, "wrapper_host string, wrapper string")
+    partial = partial.repartition("wrapper_host").sortWithinPartitions("wrapper_host")
+    partial.mapInArrow(join, "wrapper_host string, host_texts array<string>").write.mode("error").parquet(folder)
     wrappers = spark.read.parquet(folder)
 
     @pandas_udf("string")
-    def extract(pages: pd.Series, paths: pd.Series) -> pd.Series:
-        out = []
-        for page, wanted in zip(pages, paths):
-            found = blocks(page or "")
-            wanted = set(() if wanted is None else wanted)
-            text = [t for p, t, _ in found if p in wanted] or [t for p, t, _ in found if "!" not in p]
-            out.append("\n".join(text))
+    def extract(pages: pd.Series, texts: pd.Series) -> pd.Series:
+        out = [article(blocks(page or ""), set(() if known is None else known)) for page, known in zip(pages, texts)]
         return pd.Series(out, dtype=object)
 
     found = pages.withColumn("page_host", host).join(wrappers, F.col("page_host") == F.col("wrapper_host"), "left")
-    found = found.withColumn("text", extract(F.col("html").cast("string"), "article_paths"))
-    return found.withColumn("n_chars", F.char_length("text").cast("long")).drop("page_host", "wrapper_host", "article_paths")
+    found = found.withColumn("text", extract(F.col("html").cast("string"), "host_texts"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long")).drop("page_host", "wrapper_host", "host_texts")
