@@ -200,6 +200,14 @@ def test_token_files_round_trip(spark, docs, none, tmp_path):
     assert tokenstore.store_summary(spark, f"{tmp_path}/b").count() == 0
 
 
+def test_dictionary_sample_spreads_over_the_table(spark):
+    docs = spark.range(0, 4000, 1, 8).selectExpr("id as doc_id", "concat(id, repeat(' x', 15000)) as text")
+    texts = tokenstore._sample(docs, 100)
+    quarters = collections.Counter(int(t.split()[0]) // 1000 for t in texts)
+    assert len(texts) == 100 and min(quarters[i] for i in range(4)) >= 10
+    assert min(map(len, texts)) > 30_000
+
+
 def test_pseudonyms_keep_format_and_links(spark, none):
     # All personal data below is invented for this test.
     texts = ["card 4539148803436467 on 2021-03-04, ann.b@mail.example", "again 4539 1488 0343 6467!", None, "", "no 2021-13-45, order 4539148803436468"]

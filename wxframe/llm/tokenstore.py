@@ -37,11 +37,12 @@ def train_dictionary(samples: list[bytes], size: int = 64 << 10) -> bytes:
         return b"".join(samples)[-size:]
 
 
-def _sample(docs: DataFrame, rows: int, chars: int = 20_000) -> list[str]:
-    """Up to ``rows`` texts spread over the table by a hash of ``doc_id``; only to train on."""
+def _sample(docs: DataFrame, rows: int) -> list[str]:
+    """Up to ``rows`` whole texts spread over the table by a hash of ``doc_id``; only to train on."""
     total = docs.count()
     spread = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) <= int(2_000_000 * rows / max(total, 1))
-    return [r[0] for r in docs.where(spread).select(F.substring("text", 1, chars)).limit(rows).collect() if r[0]]
+    found = docs.where(spread).orderBy(F.xxhash64("doc_id"), "text").limit(rows)
+    return [r.text for r in found.select("text").collect() if r.text]
 
 
 def write_store(
