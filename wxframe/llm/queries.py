@@ -11,10 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from wxframe.llm import (
+    bytebpe,
     decontaminate,
+    filteraudit,
     mixing,
     neardup,
     pagetext,
+    phrases,
     pseudonyms,
     quality,
     repeats,
@@ -99,3 +102,21 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     tokenstore.write_store(docs, folder, tokenizer_file("word_bpe_49k.json"), end_id=2)
     return tokenstore.store_summary(spark, folder)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, from the exact counts of all documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
+    return phrases.collocations(phrases.frequent_phrases(docs, work_dir(spark, "phrases") + "/counts"))
+
+
+def filter_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes in every language, for every order of the filters."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
+    return filteraudit.filter_audit(docs, read_table(spark, tables_dir, "labels"), work_dir(spark, "filters"))
+
+
+def byte_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes they decode to."""
+    docs = read_table(spark, tables_dir, "documents")
+    return bytebpe.round_trip_digests(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
