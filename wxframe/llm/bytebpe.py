@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -19,8 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from wxframe.llm.memo import Memo
-
 #: Letters, numbers and marks with the blank before them, English endings, and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_PAIR = 1 << 62
@@ -78,20 +77,119 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class PieceMerger:
+    """Merges many short pieces at once, one merge of each at a time.
+
+    The segment trees of all pieces of like length are the columns of one array. Tokens are known
+    by their ids, and a sorted list of pairs of ids tells which two tokens make a third.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        splits = ((ranks.get(t[:i]), ranks.get(t[i:]), r) for t, r in ranks.items() for i in range(1, len(t)))
+        pairs = np.array(sorted((a << 32 | b, r) for a, b, r in splits if a is not None and b is not None), np.int64)
+        self.pairs, self.made = pairs.reshape(-1, 2).T.copy()
+        self.nothing = max(ranks.values()) + 1
+        self.of_byte = np.array([ranks[bytes([i])] for i in range(256)] + [self.nothing], np.int64)
+
+    def ranks_at(self, left: np.ndarray, right: np.ndarray, position, width: int) -> np.ndarray:
+        """Leaves for pairs of neighbours: rank and position, or ``NO_PAIR``."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.made[at] * width + position, NO_PAIR)
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece as little-endian 32-bit integers."""
+        n = len(pieces)
+        sizes = np.fromiter(map(len, pieces), np.int64, n)
+        width = 1 << int(sizes.max() - 1).bit_length()
+        position = np.arange(width)[:, None]
+        starts = position < sizes
+        tokens = np.full((width + 1, n), self.nothing, np.int64)
+        tokens[:-1].T[starts.T] = self.of_byte[np.frombuffer(b"".join(pieces), np.uint8)]
+        tree = np.full((2 * width, n), NO_PAIR, np.int64)
+        tree[width:] = self.ranks_at(tokens[:-1], tokens[1:], position, width)
+        for v in range(width - 1, 0, -1):
+            np.minimum(tree[2 * v], tree[2 * v + 1], out=tree[v])
+        # Row r of column c is item r * n + c of the flat arrays below.
+        flat, token = tree.ravel(), tokens.ravel()
+        end = np.repeat(np.arange(1, width + 2), n)
+        before = end - 2
+        live = np.flatnonzero(tree[1] < NO_PAIR)
+        while len(live):
+            made, i = np.divmod(tree[1][live], width)
+            here = i * n + live
+            taken = end[here]
+            stop = end[taken * n + live]
+            end[here], before[stop * n + live], token[here] = stop, i, made
+            starts[taken, live] = False
+            # The first token has none before it; the leaf of the token taken in stands for that one.
+            earlier = np.where(i > 0, before[here], taken)
+            left = np.where(i > 0, token[earlier * n + live], self.nothing)
+            rows = np.concatenate((taken, i, earlier)) + width
+            columns = np.concatenate((live, live, live))
+            flat[rows * n + columns] = np.concatenate(
+                (
+                    np.full(len(live), NO_PAIR),
+                    self.ranks_at(made, token[stop * n + live], i, width),
+                    self.ranks_at(left, made, earlier, width),
+                )
+            )
+            while rows[0] > 1:
+                rows >>= 1
+                children = 2 * rows * n + columns
+                flat[rows * n + columns] = np.minimum(flat[children], flat[children + n])
+            live = live[tree[1][live] < NO_PAIR]
+        raw = tokens[:-1].T[starts.T].astype("<i4").tobytes()
+        cuts = (4 * np.cumsum(np.concatenate(([0], starts.sum(axis=0))))).tolist()
+        return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 class ByteCodec:
     """Encodes texts and decodes ids; remembers a bounded number of the pieces it has met."""
 
-    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
+    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN, limit: int = 300_000):
         self.ranks = read_ranks(rank_file)
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
         self.pieces = regex.compile(pattern)
-        self.memo = Memo(lambda p: np.array(merge_bytes(p.encode(), self.ranks), "<i4").tobytes(), limit=300_000)
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text as little-endian 32-bit integers; NULL counts as empty."""
-        return b"".join(map(self.memo.__getitem__, self.pieces.findall(text or "")))
+        self.merger = PieceMerger(self.ranks)
+        self.memo, self.limit = {}, limit
+
+    def _learn(self, pieces: set[str], longest: int = 64) -> None:
+        """Put the ids of new pieces into the memo."""
+        by_width = {}
+        for piece in pieces:
+            raw = piece.encode()
+            if raw in self.ranks or len(raw) > longest:
+                self.memo[piece] = np.array(merge_bytes(raw, self.ranks), "<i4").tobytes()
+            else:
+                by_width.setdefault((len(raw) - 1).bit_length(), []).append((piece, raw))
+        for alike in by_width.values():
+            for at in range(0, len(alike), 5000):
+                names, raws = zip(*alike[at : at + 5000])
+                self.memo.update(zip(names, self.merger.merge(raws)))
+
+    def encode(self, texts: Iterable[str | None], block: int = 1 << 20) -> Iterator[bytes]:
+        """The ids of each text as little-endian 32-bit integers; NULL counts as empty.
+
+        New pieces are merged together for about ``block`` characters of text.
+        """
+        held, size = [], 0
+        for text in texts:
+            held.append(self.pieces.findall(text or ""))
+            size += len(text or "")
+            if size > block:
+                yield from self._joined(held)
+                held, size = [], 0
+        yield from self._joined(held)
+
+    def _joined(self, held: list[list[str]]) -> Iterator[bytes]:
+        if len(self.memo) > self.limit:
+            self.memo = {}
+        self._learn(set().union(*held) - self.memo.keys())
+        for pieces in held:
+            yield b"".join(map(self.memo.__getitem__, pieces))
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
@@ -114,7 +212,7 @@ def with_token_ids(docs: DataFrame, rank_path: str, pattern: str = SPLIT_PATTERN
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(ranks, pattern)
-        ids = [codec.encode(t.as_py()) for t in texts]
+        ids = list(codec.encode(t.as_py() for t in texts))
         ends = np.cumsum([0] + [len(i) // 4 for i in ids]).astype("i4")
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
