@@ -75,16 +75,15 @@ def expected_collocations(docs, least, top):
     return result
 
 
-@pytest.mark.parametrize("sample_docs", [0, 40, 1000])
-def test_collocations_equal_a_full_count(spark, texts, tmp_path, sample_docs):
+@pytest.mark.parametrize("share", [0, 0.2, 1])
+def test_collocations_equal_a_full_count(spark, texts, tmp_path, share):
     docs = rows(texts)
     table = spark.createDataFrame(docs, SCHEMA).repartition(3)
-    counts = phrases.frequent_phrases(table, f"{tmp_path}/c", least=12, sample_docs=sample_docs)
+    counts = phrases.frequent_phrases(table, f"{tmp_path}/c", least=12, share=share)
     got = phrases.collocations(counts, least=12, top=50).collect()
     assert len(got) == len({tuple(r) for r in got}) > 60
     assert {tuple(r) for r in got} == expected_collocations(docs, 12, 50)
-    passes = len(os.listdir(f"{tmp_path}/c"))
-    assert passes == 1 if sample_docs == 1000 else passes > 1
+    assert len(os.listdir(f"{tmp_path}/c")) == (1 if share == 1 else 2)
 
 
 def test_scores_are_exact_beyond_64_bits(spark):

@@ -4,8 +4,8 @@ All phrases that occur ``least`` times are found with exact counts, in few passe
 (Toivonen's method). A sample proposes phrases. A full pass counts the phrases proposed and their
 border: phrases that aren't proposed although both their parts are, the phrase without its last
 word and the phrase without its first. A frequent phrase on the border shows that the sample
-missed something. It joins the proposals, and a further pass counts what the border gains by it,
-until nothing new is frequent.
+missed something. It joins the proposals, and a second pass counts the border this gives, the
+border of that border, and so on, which leaves no frequent phrase uncounted.
 
 Tasks know the proposed phrases as a bit map of fixed size, however many there are. A phrase that
 is in it by chance is counted too, which costs time and changes no result.
@@ -61,7 +61,7 @@ def count_run(lang: str, words: np.ndarray, names: list[bytes], proposed, counte
 
     A phrase is known by the numbers of its two parts, so no two phrases are ever confused. It is
     counted when the map ``proposed`` has both parts, each met ``least`` times here. What was
-    counted under an earlier map, ``counted``, is left out.
+    counted under an earlier map, ``counted``, is left out, and anything new may be a part too.
     """
     texts = pa.array([w.decode() for w in names], pa.string())
     own = np.array([xxhash.xxh3_64_intdigest(w) for w in names], np.uint64)[words]
@@ -81,9 +81,11 @@ def count_run(lang: str, words: np.ndarray, names: list[bytes], proposed, counte
 
         numbers, known, before = np.zeros(len(rolled), np.int64), np.zeros(len(rolled), bool), np.zeros(len(rolled), bool)
         numbers[at] = which
-        known[at] = (_in_map(proposed, places) & (n >= least))[which]
+        part = _in_map(proposed, places) & (n >= least)
         if counted is not None:
+            part |= ~old[start]
             before[at] = (old[start] & _in_map(counted, places))[which]
+        known[at] = part[which]
         at = np.flatnonzero(known[:-1] & known[1:])
         parts, old = numbers[at] << 32 | numbers[at + 1], before[:-1] & before[1:]
         rolled = rolled[:-1] * np.uint64(0x9FB21C651E98DF25) + own[size:]
@@ -137,24 +139,22 @@ def phrase_map(phrases: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
-def frequent_phrases(docs: DataFrame, folder: str, least: int = 100, sample_docs: int = 10_000) -> DataFrame:
+def frequent_phrases(docs: DataFrame, folder: str, least: int = 100, share: float = 0.1) -> DataFrame:
     """Every phrase of one to five words that occurs ``least`` times in its language, counted exactly.
 
-    ``docs`` has ``doc_id, lang, text``. About ``sample_docs`` documents serve as the sample; its
-    size changes the number of passes, not the result. ``folder`` must be new and shared.
+    ``docs`` has ``doc_id, lang, text``. ``share`` of the documents serve as the sample; it
+    changes how much the two passes count, not the result. ``folder`` must be new and shared.
     """
-    share = min(1.0, sample_docs / max(1, docs.count()))
+    spark = docs.sparkSession
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     anything = np.full(1 << (MAP_BITS - 3), 255, np.uint8)
-    proposals = count_phrases(sample, anything, least=2).where(F.col("n") >= max(2, least * share / 3))
-    proposed, counted, turn = phrase_map(proposals), None, 0
-    while True:
-        found = count_phrases(docs, proposed, counted).where((F.col("n") >= least) | (F.col("size") == 0))
-        found.write.mode("error").parquet(f"{folder}/pass={turn}")
-        wider = proposed | phrase_map(docs.sparkSession.read.parquet(f"{folder}/pass={turn}"))
-        if (wider == proposed).all():
-            return docs.sparkSession.read.parquet(folder).drop("pass")
-        proposed, counted, turn = wider, proposed, turn + 1
+    proposed = phrase_map(count_phrases(sample, anything, least=2).where(F.col("n") >= max(2, least * share / 3)))
+    frequent = (F.col("n") >= least) | (F.col("size") == 0)
+    count_phrases(docs, proposed).where(frequent).write.mode("error").parquet(f"{folder}/pass=1")
+    wider = proposed | phrase_map(spark.read.parquet(f"{folder}/pass=1"))
+    if (wider != proposed).any():
+        count_phrases(docs, wider, proposed).where(frequent).write.mode("error").parquet(f"{folder}/pass=2")
+    return spark.read.parquet(folder).drop("pass")
 
 
 def collocations(phrases: DataFrame, least: int = 100, top: int = 2000, inside: int = 100) -> DataFrame:
