@@ -4,6 +4,7 @@ from html.parser import HTMLParser
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from wxframe.operators import links as L
 from wxframe.plans import listings as LJ
@@ -155,3 +156,9 @@ def test_html_parser_path_on_script(spark):
     page = """<html><script>var s = "<a href='x.csv'>";</script><a href="y.csv">y</a></html>"""
     pages = spark.createDataFrame([(1, 2022, page)], "page_id bigint, year int, html string")
     assert [r.href for r in L.extract_links(pages, parser="html").collect()] == parse(page).hrefs == ["y.csv"]
+
+
+def test_short_comments_hide_no_links(spark):
+    page = '<!--><a href="1.csv"></a><!---><a href="2.csv"></a><!----><a href="3.csv"></a><!-- > <a href="4.csv"> --><a href="5.csv">'
+    found = spark.createDataFrame([(page,)], "html string").select(L.raw_links(F.col("html"))).first()[0]
+    assert [v.strip('"') for v in found] == ["1.csv", "2.csv", "3.csv", "5.csv"]

@@ -63,7 +63,7 @@ def test_observation_file_stream_restart(spark, tables, tmp_path):
     paths = D.validate_files(batch, str(tmp_path / "batch"))
     want = rows_of(AR.monthly_from_records(C.read_rows(spark, paths, C.DATA)))
     assert_rows_close(got, want)
-    assert len(os.listdir(watch)) < len(good)
+    assert os.listdir(watch) == []
 
 
 @pytest.mark.parametrize("scale", ["sf0.1", "odd"])
@@ -172,3 +172,16 @@ def test_merge_rewrites_only_touched_buckets(spark, tables, tmp_path):
     assert after[one].data_rows == before[one].data_rows
     assert {u: tuple(r) for u, r in after.items() if u != one} == {u: tuple(r) for u, r in before.items() if u != one}
     assert M.merge_fetches(newer, path) == v2
+
+
+def test_fetches_may_arrive_before_their_listing(spark, tmp_path):
+    fetch = "download_id long, page_id long, name string, status int, fetched_at timestamp_ntz, content binary"
+    source, out, ckpt = str(tmp_path / "source"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    rows = [(i, i % 2, f"{i}.csv", 200, dt.datetime(2022, 1, 1, i), b"x") for i in range(1, 4)]
+    listings = [(0, 2021), (1, 2022)]
+    for at, known in ((slice(0, 2), 1), (slice(2, 3), 2)):
+        spark.createDataFrame(rows[at], fetch).coalesce(1).write.mode("append").parquet(source)
+        SF.stream_pack_archives(spark, source, spark.createDataFrame(listings[:known], "page_id long, year int"), out, ckpt)
+    got = {(r.year, r.member) for r in SF.read_packed(spark, out).collect()}
+    assert got == {(2021, "2.csv"), (2022, "1.csv"), (2022, "3.csv")}
+    assert {"2021_data.zip", "2022_data.zip"} <= set(os.listdir(out))

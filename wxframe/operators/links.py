@@ -20,8 +20,9 @@ from wxframe.functions.names import archive_name, base_name, file_url
 # is read in one step and never tried again.
 _TAG_REST = r"""(?=[\s/>])(?:"[^"]*+"|'[^']*+'|[^"'>]++)*+>"""
 # Comments and script or style blocks run to their end mark, or to the end of an unclosed page.
+# ``<!-->`` and ``<!--->`` are whole comments.
 MARKUP_PATTERN = (
-    r"(?is)<!--.*?(?:-->|\z)"
+    r"(?is)<!--(?:-?>|.*?(?:--!?>|\z))"
     rf"|<(script|style){_TAG_REST}.*?(?:</\1(?=[\s/>])|\z)"
     rf"|</?[a-z][^\s/>]*+{_TAG_REST}"
 )

@@ -8,7 +8,7 @@ out; every later step reads the written members with JVM expressions only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wxframe import schema as S
@@ -93,8 +93,8 @@ def read_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def parse_members(unpacked: DataFrame, out_dir: str) -> dict[str, str]:
     """Validate the station members and write kept rows and quarantined members and lines.
 
-    A member whose first line is not the header is rejected whole (its ``file`` row, line 1,
-    carries the reason). In accepted members, header repeats and empty lines are dropped, and
+    A member whose first line is not the header is quarantined whole, as one row with its first
+    line and the reason. In accepted members, header repeats and empty lines are dropped, and
     lines with another cell count or an invalid DATE are quarantined with their line number and
     reason. Each member is split once.
     """
@@ -102,6 +102,7 @@ def parse_members(unpacked: DataFrame, out_dir: str) -> dict[str, str]:
     members = Z.station_members(unpacked).where(F.col("content").isNotNull())
     verdicts = C.file_verdicts(members, MEMBER_KEYS)
     lines = C.file_rows(verdicts, MEMBER_KEYS, drop_empty=True).where(F.col("kind") != C.HEADER)
+    lines = lines.withColumn("kind", F.when(F.col("verdict") == "ok", F.col("kind")).otherwise(F.lit(C.QUARANTINE)))
     paths = C.write_rows(C.as_records(lines, MEMBER_KEYS, extra=["verdict", "kind", "reason", "line"]),
                          f"{out}/rows")
     return paths
@@ -109,7 +110,7 @@ def parse_members(unpacked: DataFrame, out_dir: str) -> dict[str, str]:
 
 def rejected_members(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Members rejected for a bad header: ``archive_id, archive, member, line_no, reason, line``."""
-    files = C.read_rows(spark, paths, C.FILE)
+    files = C.read_rows(spark, paths, C.QUARANTINE)
     return files.where(F.col("verdict") != "ok").select(*MEMBER_KEYS, "line_no", "reason", "line")
 
 
@@ -164,7 +165,7 @@ def archive_observation_summary(spark: SparkSession, tables_dir: str, out_dir: s
     rejected = rejected_members(spark, paths).groupBy("archive_id").agg(F.count(F.lit(1)).alias("rejected"))
     rows = C.read_rows(spark, paths).groupBy("archive_id").agg(
         F.count_if(F.col("kind") == C.DATA).alias("rows"),
-        F.count_if(F.col("kind") == C.QUARANTINE).alias("quarantined"),
+        F.count_if((F.col("kind") == C.QUARANTINE) & (F.col("verdict") == "ok")).alias("quarantined"),
         F.countDistinct(F.when(F.col("kind") == C.DATA, F.col(S.STATION))).alias("stations"),
         F.countDistinct(F.when(F.col("kind") == C.DATA, F.substring(S.DATE, 1, 7))).alias("months"),
     )
@@ -181,3 +182,40 @@ def archive_observation_summary(spark: SparkSession, tables_dir: str, out_dir: s
                 zero("members"), zero("rejected"), zero("rows"), zero("quarantined"),
                 zero("stations"), zero("months"))
     )
+
+
+def changes_between_versions(archives: DataFrame, out_dir: str) -> DataFrame:
+    """What each version of an archive changed against the readable one before it, per member.
+
+    Reports are compared as multisets of their cells: one held m times before and n times now is
+    kept min(m, n) times, and the rest was added or removed. Each version's counts stand once for
+    itself and once as the past of the next version, so the versions meet in one aggregate, and
+    only digests of the reports are shuffled.
+    """
+    spark = archives.sparkSession
+    unpacked = spark.read.parquet(unpack(archives, out_dir)["unpacked"])
+    readable = unpacked.groupBy("archive_id").agg(F.bool_and("readable").alias("readable")).where("readable")
+    in_order = Window.partitionBy("archive").orderBy("created_at", "archive_id")
+    versions = archives.select("archive", "archive_id", "created_at").join(readable, "archive_id", "left_semi").select(
+        "archive", "archive_id", F.lag("archive_id").over(in_order).alias("previous_id"), F.lead("archive_id").over(in_order).alias("next_id")
+    )
+    members = Z.station_members(unpacked).where("content is not null")
+    lines = C.file_rows(C.file_verdicts(members, MEMBER_KEYS), MEMBER_KEYS, drop_empty=True).where(F.col("kind") == C.DATA)
+    cells = F.transform("cells", lambda c: F.coalesce(c, F.lit("")))  # bare and quoted empty cells are alike
+    reports = lines.select("archive_id", "member", F.sha2(F.to_json(cells), 256).alias("report"))
+    counts = reports.groupBy("archive_id", "member", "report").agg(F.count("report").alias("n")).join(versions, "archive_id")
+    sides = F.array(
+        F.struct("archive_id", "previous_id", F.lit(0).cast("long").alias("before"), F.col("n").alias("now")),
+        F.struct(F.col("next_id").alias("archive_id"), F.col("archive_id").alias("previous_id"), F.col("n").alias("before"), F.lit(0).cast("long").alias("now")),
+    )
+    both = counts.select("archive", "member", "report", F.inline(sides)).where("archive_id is not null and previous_id is not null")
+    both = both.groupBy("archive", "archive_id", "previous_id", "member", "report").agg(F.sum("before").alias("before"), F.sum("now").alias("now"))
+    more = F.col("now") - F.col("before")
+    return both.groupBy("archive", "archive_id", "previous_id", "member").agg(
+        F.sum(F.greatest(more, F.lit(0))).alias("added"), F.sum(F.greatest(-more, F.lit(0))).alias("removed"), F.sum(F.least("now", "before")).alias("kept")
+    )
+
+
+def archive_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reports added, removed and kept by each republished archive, per member."""
+    return changes_between_versions(_archives(spark, tables_dir), out_dir or work_dir(spark, "archive-changes"))

@@ -14,6 +14,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +28,7 @@ from wxframe.plans import downloads as D
 from wxframe.sources import stationcsv as C
 from wxframe.sources import zipfiles as Z
 from wxframe.streaming.observations import KEYS, MONTHLY_STATE, monthly_means_of, parquet_stream
-from wxframe.streaming.snapshots import Snapshots, add_counts, replace_keys
+from wxframe.streaming.snapshots import Snapshots, file_system, add_counts, replace_keys
 
 SUMS = ["total", "readings", "rows"]
 
@@ -134,7 +136,8 @@ def stream_observation_files(spark: SparkSession, watch_dir: str, out_dir: str,
     and reason under ``<out_dir>/batch=<id>``), and the rest are added to the running totals.
     Files are expected to be station files; a file's own header is not checked. With
     ``clean="delete"`` (or ``"archive"`` into ``archive_dir``) a file is retired only after the
-    batch that read it has committed.
+    batch that read it has committed. Without a ``trigger`` the run takes what is there, and no
+    file of it is left in ``watch_dir``.
     """
     out = out_dir.rstrip("/")
     totals = Snapshots(f"{out}/monthly", MONTHLY_STATE)
@@ -160,6 +163,14 @@ def stream_observation_files(spark: SparkSession, watch_dir: str, out_dir: str,
         totals.write(add_counts(totals.read(spark, before=batch_id), batch_totals, KEYS, SUMS), batch_id)
 
     _start(lines, checkpoint, sink, trigger=trigger).awaitTermination()
+    if trigger is None:
+        # The source retires a batch's files when the next one starts, so an empty file follows.
+        fs, marker, _ = file_system(spark, f"{watch_dir.rstrip('/')}/end-{uuid.uuid4().hex}.csv")
+        fs.create(marker).close()
+        try:
+            _start(lines, checkpoint, sink).awaitTermination()
+        finally:
+            fs.delete(marker, False)
     return out
 
 
@@ -169,10 +180,15 @@ def read_observation_files(spark: SparkSession, out_dir: str) -> DataFrame:
     return monthly_means_of(state).drop("readings")
 
 
-WINNER_STATE = T.StructType([
+FETCHED_STATE = T.StructType([
+    T.StructField("page_id", T.LongType()), T.StructField("member", T.StringType()),
+    T.StructField("download_id", T.LongType()), T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("bytes", T.LongType()),
+])
+PACKED_STATE = T.StructType([
     T.StructField("year", T.IntegerType()), T.StructField("archive", T.StringType()),
     T.StructField("member", T.StringType()), T.StructField("download_id", T.LongType()),
-    T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("bytes", T.LongType()),
+    T.StructField("bytes", T.LongType()),
 ])
 CONTENT_SCHEMA = "download_id bigint, content binary, batch bigint"
 
@@ -181,30 +197,34 @@ def stream_pack_archives(spark: SparkSession, downloads_source: str, listings: D
                          checkpoint: str, trigger: dict | None = None) -> str:
     """Keep one stored zip per year current as fetches arrive, whatever their order.
 
-    The newest fetch per (year, member) is kept in a small snapshot of pointers; each fetched
-    body is written once to an append-only store keyed by batch. A batch that changes any
-    member of a year rewrites that year's archive under a temporary name and renames it into
-    place, reading only the bodies of that archive's members.
+    The newest fetch per listing page and member is kept in a small snapshot of pointers; each
+    fetched body is written once to an append-only store keyed by batch. ``listings`` gives the
+    years when archives are published, so a fetch may arrive before the listing it came from. A
+    batch that changes any member of a year rewrites that year's archive under a temporary name
+    and renames it into place, reading only the bodies of that archive's members.
     """
     out = out_dir.rstrip("/")
-    winners = Snapshots(f"{out}/_members", WINNER_STATE)
+    fetched, packed = Snapshots(f"{out}/_fetched", FETCHED_STATE), Snapshots(f"{out}/_members", PACKED_STATE)
     contents = f"{out}/_contents"
     years = listings.select("page_id", "year")
 
+    def newest(fetches: DataFrame, keys: list[str]) -> DataFrame:
+        latest = F.max_by(F.struct("download_id", "fetched_at", "bytes"), F.struct("fetched_at", "download_id")).alias("w")
+        return fetches.groupBy(*keys).agg(latest).select(*keys, "w.*")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         from wxframe.functions.names import archive_name
 
-        prev = winners.read(spark, before=batch_id)
-        ok = batch.where((F.col("status") == 200) & F.col("content").isNotNull()).join(years, "page_id")
+        ok = batch.where((F.col("status") == 200) & F.col("content").isNotNull())
         ok.select("download_id", "content").write.mode("overwrite").parquet(f"{contents}/batch={batch_id}")
-        cand = ok.select("year", archive_name("year").alias("archive"), F.col("name").alias("member"),
-                         "download_id", "fetched_at", F.octet_length("content").cast("bigint").alias("bytes"))
-        newest = F.struct("fetched_at", "download_id")
-        best = prev.unionByName(cand).groupBy("year", "archive", "member").agg(
-            F.max_by(F.struct("download_id", "fetched_at", "bytes"), newest).alias("w")
-        ).select("year", "archive", "member", "w.download_id", "w.fetched_at", "w.bytes")
-        winners.write(best, batch_id)
-        current = winners.read(spark, before=batch_id + 1)
+        arrived = ok.select("page_id", F.col("name").alias("member"), "download_id", "fetched_at",
+                            F.octet_length("content").cast("bigint").alias("bytes"))
+        before = fetched.read(spark, before=batch_id)
+        fetched.write(newest(before.unionByName(arrived), ["page_id", "member"]), batch_id)
+        of_years = fetched.read(spark, before=batch_id + 1).join(years, "page_id")
+        prev = packed.read(spark, before=batch_id)
+        packed.write(newest(of_years.withColumn("archive", archive_name("year")), ["year", "archive", "member"]), batch_id)
+        current = packed.read(spark, before=batch_id + 1)
         changed = current.join(prev.select("year", "member", "download_id"),
                                ["year", "member", "download_id"], "left_anti").select("archive").distinct()
         touched = current.join(changed, "archive", "left_semi")
@@ -219,5 +239,5 @@ def stream_pack_archives(spark: SparkSession, downloads_source: str, listings: D
 
 def read_packed(spark: SparkSession, out_dir: str) -> DataFrame:
     """The members of the packed archives as of the last committed batch."""
-    state = Snapshots(f"{out_dir.rstrip('/')}/_members", WINNER_STATE).read(spark)
+    state = Snapshots(f"{out_dir.rstrip('/')}/_members", PACKED_STATE).read(spark)
     return state.select("year", "archive", "member", "download_id", "bytes")
