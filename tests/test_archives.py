@@ -1,5 +1,6 @@
 """Archive jobs against plain-Python unpacking and parsing of the same stored bytes."""
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -195,3 +196,54 @@ def test_analysis_over_archive_records(spark, tables, tmp_path):
                   for r in AR.analyze_archives(spark, folder, str(tmp_path / "b")).collect())
     assert got == want
     assert spark.read.parquet(paths["heatmap"]).count() > 0
+
+
+def test_years_are_mapped_from_all_listed_files(spark, tables, tmp_path):
+    """Against the listed fetches read one by one."""
+    import csv
+    from html.parser import HTMLParser
+
+    from wxframe import schema as S
+    from wxframe.plans import ingest as I
+
+    folder = tables("sf0.1")
+    targets, listings, downloads = (spark.read.parquet(f"{folder}/{t}.parquet").collect() for t in ("targets", "listings", "downloads"))
+    want = {}
+    for t in targets:
+        pages = [p for p in listings if p.year == t.year and p.status == 200]
+        if not pages:
+            continue
+        hrefs = set()
+
+        class Links(HTMLParser):
+            def handle_starttag(self, tag, attrs):
+                if tag == "a" and (dict(attrs).get("href") or "").endswith(".csv"):
+                    hrefs.add(dict(attrs)["href"])
+
+        Links().feed(max(pages, key=lambda p: (p.fetched_at, p.page_id)).html)
+        good = [d for d in downloads if d.status == 200 and d.content is not None and d.url in {t.listing_url + h for h in hrefs}]
+        newest = {}
+        for d in sorted(good, key=lambda d: (d.fetched_at, d.download_id)):
+            newest[d.url.rsplit("/", 1)[-1]] = d
+        months = {}
+        for d in newest.values():
+            lines = list(csv.reader(io.StringIO(bytes(d.content).decode("utf-8-sig"))))
+            if not lines or tuple(lines[0]) != S.COLUMNS:
+                continue
+            for cells in lines[1:]:
+                try:
+                    assert len(cells) == 125 and len(cells[1]) == 19 and cells[1][10] == "T" and dt.datetime.fromisoformat(cells[1])
+                except (AssertionError, ValueError):
+                    continue
+                number = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", cells[10].strip())
+                if number:
+                    months.setdefault((cells[2], cells[3]), {}).setdefault(cells[1][:7], []).append(float(number[0]))
+        for place, means in months.items():
+            want[(t.year, *place)] = sum(sum(v) / len(v) for v in means.values()) / len(means)
+    got = {(r.year, r.lat, r.lon): r for r in I.ingest_and_map_years(spark, folder, str(tmp_path)).collect()}
+    assert got.keys() == want.keys() and len(want) > 5
+    for key, value in want.items():
+        of_year = [v for k, v in want.items() if k[0] == key[0]]
+        row, lo, hi = got[key], min(of_year), max(of_year)
+        shade = (value - lo) / (hi - lo) if hi > lo else 0
+        assert [row.x, row.y, row.value, row.lo, row.hi, row.shade] == pytest.approx([float(key[2]), float(key[1]), value, lo, hi, shade])

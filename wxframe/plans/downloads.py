@@ -105,20 +105,25 @@ def validate_station_files(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(paths["files"]).select(*SUMMARY_COLUMNS)
 
 
+def with_bodies(downloads: DataFrame) -> DataFrame:
+    """Fetches with status 200 and a body."""
+    return downloads.where((F.col("status") == 200) & F.col("content").isNotNull())
+
+
+def add_bodies(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Give chosen fetches their bodies, which thereby go through no aggregate."""
+    return chosen.join(with_bodies(downloads).select("download_id", "content"), "download_id")
+
+
 def packable(downloads: DataFrame, listings: DataFrame) -> DataFrame:
     """Per (year, member) the newest status-200 fetch with a body, ready to pack.
 
     The year is that of the listing the link came from; the member is the file's base name.
     """
     years = listings.select("page_id", "year")
-    ok = downloads.where((F.col("status") == 200) & F.col("content").isNotNull()).join(years, "page_id")
-    newest = F.struct("fetched_at", "download_id")
-    chosen = ok.groupBy("year", F.col("name").alias("member")).agg(
-        F.max_by(F.struct("download_id", "content"), newest).alias("w")
-    )
-    return chosen.select(
-        "year", archive_name("year").alias("archive"), "member", "w.download_id", "w.content"
-    )
+    ok = with_bodies(downloads).select("page_id", F.col("name").alias("member"), F.struct("fetched_at", "download_id").alias("fetch"))
+    chosen = ok.join(years, "page_id").groupBy("year", "member").agg(F.max("fetch").alias("w"))
+    return add_bodies(chosen.select("year", archive_name("year").alias("archive"), "member", "w.download_id"), downloads)
 
 
 def pack(members: DataFrame, out_dir: str, extra: list[str] | None = None) -> DataFrame:

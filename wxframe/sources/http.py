@@ -60,11 +60,10 @@ def _fetch_partitions(make_fetcher, url_col: str):
     def run(batches):
         fetch = make_fetcher()
         for pdf in batches:
-            out = []
             for url in pdf[url_col]:
                 status, error, body = fetch(url)
-                out.append((url, status, error, pd.Timestamp.now(), body))
-            yield pd.DataFrame(out, columns=["url", "status", "error", "fetched_at", "content"])
+                row = (url, status, error, pd.Timestamp.now(), body)
+                yield pd.DataFrame([row], columns=["url", "status", "error", "fetched_at", "content"])
 
     return run
 

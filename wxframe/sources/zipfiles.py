@@ -31,25 +31,23 @@ MEMBER_SCHEMA = (
 
 
 def _members(batches, with_content: bool):
+    """Member rows, one at a time, so that only one member's bytes are held."""
+    columns = ["archive_id", "archive", "year", "member", "bytes", "readable", "error", "content"]
     for pdf in batches:
-        out = []
         for row in pdf.itertuples(index=False):
-            base = {"archive_id": row.archive_id, "archive": row.archive, "year": row.year}
+            def out(member=None, size=None, readable=True, error=None, body=None):
+                values = (row.archive_id, row.archive, row.year, member, size, readable, error, body)
+                return pd.DataFrame([values], columns=columns)
+
             try:
                 with zipfile.ZipFile(io.BytesIO(row.content)) as z:
                     infos = z.infolist()
                     if not infos:
-                        out.append({**base, "member": None, "bytes": None, "readable": True,
-                                    "error": None, "content": None})
+                        yield out()
                     for info in infos:
-                        body = z.read(info) if with_content else None
-                        out.append({**base, "member": info.filename, "bytes": info.file_size,
-                                    "readable": True, "error": None, "content": body})
+                        yield out(info.filename, info.file_size, body=z.read(info) if with_content else None)
             except (zipfile.BadZipFile, EOFError, OSError, ValueError, TypeError, NotImplementedError) as exc:
-                out.append({**base, "member": None, "bytes": None, "readable": False,
-                            "error": f"{type(exc).__name__}: {exc}", "content": None})
-        yield pd.DataFrame(out, columns=["archive_id", "archive", "year", "member", "bytes",
-                                         "readable", "error", "content"])
+                yield out(readable=False, error=f"{type(exc).__name__}: {exc}")
 
 
 def _list_members(batches):
@@ -90,7 +88,7 @@ def _write_archives(out_dir: str, extra: list[str]):
         fs, root = _filesystem(out_dir.rstrip("/"))
         fs.create_dir(root, recursive=True)
         current = None
-        zf = stream = tmp = None
+        zf = stream = tmp = last = None
         manifest = []
 
         def close():
@@ -101,6 +99,9 @@ def _write_archives(out_dir: str, extra: list[str]):
 
         for pdf in batches:
             for row in pdf.itertuples(index=False):
+                if (row.archive, row.member) == last:
+                    continue
+                last = row.archive, row.member
                 if row.archive != current:
                     close()
                     current = row.archive
@@ -119,8 +120,8 @@ def _write_archives(out_dir: str, extra: list[str]):
 def write_archives(members: DataFrame, out_dir: str, extra: list[str] | None = None) -> DataFrame:
     """Write one stored (uncompressed) zip per ``archive`` into ``out_dir``; return the manifest.
 
-    Input columns: ``year, archive, member, download_id, content``, one row per member (member
-    names unique within an archive), plus any ``extra`` string columns to carry into the
+    Input columns: ``year, archive, member, download_id, content``, one row per member (of
+    repeated ones the first is written), plus any ``extra`` string columns to carry into the
     manifest. An earlier file of the same name is replaced atomically. Rows are
     hash-partitioned by archive so each archive is written by exactly one task. The returned
     manifest (``year, archive, member, download_id, bytes`` and the extra columns) is lazy: run
