@@ -8,6 +8,7 @@ form a known one, the pair with the lowest rank merges first, the leftmost of eq
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -22,6 +23,9 @@ from pyspark.sql.functions import arrow_udf
 
 #: Letters, numbers and marks with the blank before them, English endings, and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PIECES = regex.compile(SPLIT_PATTERN)
+#: A blank beside other white space, or at an end of the text.
+WIDE_SPACE = re.compile(r" (?:\s|\Z)|\s |\A ")
 NO_PAIR = 1 << 62
 
 
@@ -145,63 +149,69 @@ class PieceMerger:
 
 
 class ByteCodec:
-    """Encodes texts and decodes ids; remembers a bounded number of the pieces it has met."""
+    """Encodes texts and decodes ids; remembers words it has met, up to ``limit`` characters."""
 
-    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN, limit: int = 300_000):
+    def __init__(self, rank_file: bytes, limit: int = 4_000_000):
         self.ranks = read_ranks(rank_file)
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
-        self.pieces = regex.compile(pattern)
         self.merger = PieceMerger(self.ranks)
-        self.memo, self.limit = {}, limit
+        self.memo, self.size, self.limit = {}, 0, limit
 
-    def _learn(self, pieces: set[str], longest: int = 64) -> None:
+    def _merge(self, pieces: list[str], longest: int = 64) -> None:
         """Put the ids of new pieces into the memo."""
-        by_width = {}
-        for piece in pieces:
-            raw = piece.encode()
-            if raw in self.ranks or len(raw) > longest:
-                self.memo[piece] = np.array(merge_bytes(raw, self.ranks), "<i4").tobytes()
-            else:
-                by_width.setdefault((len(raw) - 1).bit_length(), []).append((piece, raw))
-        for alike in by_width.values():
+        raws = [p.encode() for p in pieces]
+        widths = np.array([0 if r in self.ranks or len(r) > longest else (len(r) - 1).bit_length() for r in raws])
+        for i in np.flatnonzero(widths == 0).tolist():
+            self.memo[pieces[i]] = np.array(merge_bytes(raws[i], self.ranks), "<i4").tobytes()
+        for width in range(1, longest.bit_length()):
+            alike = np.flatnonzero(widths == width).tolist()
             for at in range(0, len(alike), 5000):
-                names, raws = zip(*alike[at : at + 5000])
-                self.memo.update(zip(names, self.merger.merge(raws)))
+                some = alike[at : at + 5000]
+                self.memo.update(zip([pieces[i] for i in some], self.merger.merge([raws[i] for i in some])))
 
     def encode(self, texts: Iterable[str | None], block: int = 1 << 20) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers; NULL counts as empty.
 
-        New pieces are merged together for about ``block`` characters of text.
+        A piece never reaches across a lone blank, but takes it along in front. So texts are cut
+        there, and each word is split into pieces only once. Texts in which a blank has more white
+        space beside it are split as they are. New words wait until there are ``block`` characters of text.
         """
         held, size = [], 0
         for text in texts:
-            held.append(self.pieces.findall(text or ""))
-            size += len(text or "")
+            text = text or ""
+            whole = "\0" in text or WIDE_SPACE.search(text)
+            held.append(PIECES.findall(text) if whole else text.replace(" ", "\0 ").split("\0"))
+            size += len(text)
             if size > block:
                 yield from self._joined(held)
                 held, size = [], 0
         yield from self._joined(held)
 
     def _joined(self, held: list[list[str]]) -> Iterator[bytes]:
-        if len(self.memo) > self.limit:
-            self.memo = {}
-        self._learn(set().union(*held) - self.memo.keys())
-        for pieces in held:
-            yield b"".join(map(self.memo.__getitem__, pieces))
+        if self.size > self.limit:
+            self.memo, self.size = {}, 0
+        words = list(set().union(*held) - self.memo.keys())
+        pieces = list(map(PIECES.findall, words))
+        self._merge(list(set().union(*pieces) - self.memo.keys()))
+        ids = self.memo.__getitem__
+        self.memo.update([(w, b"".join(map(ids, p))) for w, p in zip(words, pieces) if len(p) != 1])
+        self.size += sum(map(len, words))
+        for parts in held:
+            yield b"".join(map(ids, parts))
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 @lru_cache(maxsize=2)
-def _codec(rank_file: bytes, pattern: str) -> ByteCodec:
+def _codec(rank_file: bytes) -> ByteCodec:
     """One codec per worker process, so pieces stay known from task to task."""
-    return ByteCodec(rank_file, pattern)
+    return ByteCodec(rank_file)
 
 
-def with_token_ids(docs: DataFrame, rank_path: str, pattern: str = SPLIT_PATTERN, text: str = "text") -> DataFrame:
+def with_token_ids(docs: DataFrame, rank_path: str, text: str = "text") -> DataFrame:
     """Add ``token_ids``, the ids of the whole text, to every row; special strings are plain text.
 
     NULL and empty texts have no ids. A column of that name is replaced. No row is dropped,
@@ -211,7 +221,7 @@ def with_token_ids(docs: DataFrame, rank_path: str, pattern: str = SPLIT_PATTERN
 
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(ranks, pattern)
+        codec = _codec(ranks)
         ids = list(codec.encode(t.as_py() for t in texts))
         ends = np.cumsum([0] + [len(i) // 4 for i in ids]).astype("i4")
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
@@ -229,19 +239,19 @@ def with_decoded_bytes(coded: DataFrame, rank_path: str, ids: str = "token_ids")
 
     @arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        codec = _codec(ranks, SPLIT_PATTERN)
+        codec = _codec(ranks)
         return pa.array([codec.decode(np.asarray(i.values)) if i.is_valid else b"" for i in lists], pa.binary())
 
     return coded.withColumn("decoded", decode(F.col(ids)))
 
 
-def round_trip_digests(docs: DataFrame, rank_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def round_trip_digests(docs: DataFrame, rank_path: str) -> DataFrame:
     """Per document ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
 
     The first digest is of the decimal ids joined by a blank, the second of the bytes that the
     ids decode to, which equals the digest of the text itself.
     """
-    coded = with_token_ids(docs.select("doc_id", "text"), rank_path, pattern)
+    coded = with_token_ids(docs.select("doc_id", "text"), rank_path)
     return with_decoded_bytes(coded, rank_path).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
