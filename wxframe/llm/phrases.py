@@ -93,7 +93,7 @@ def count_run(lang: str, words: np.ndarray, names: list[bytes], proposed, counte
             return
 
 
-def count_phrases(docs: DataFrame, proposed: np.ndarray, counted: np.ndarray | None = None, least: int = 1, run: int = 2_000_000) -> DataFrame:
+def count_phrases(docs: DataFrame, proposed: np.ndarray, counted: np.ndarray | None = None, least: int = 1, run: int = 1_000_000) -> DataFrame:
     """Occurrences of phrases in all texts: ``lang, size, phrase, n, place``.
 
     The row of size 0 has the number of words of its language. Each task adds up runs of about
