@@ -81,8 +81,8 @@ def write_store(
         encoder = word_encoder(spec)
         zstd = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary))
         for batch in batches:
-            for at in range(0, batch.num_rows, 250):
-                part = batch.slice(at, 250)
+            for at in range(0, batch.num_rows, 1500):
+                part = batch.slice(at, 1500)
                 ids = part.column(0).to_pylist()
                 counts, frames = [], []
                 for raw in encoder.encode(part.column(1).to_pylist()):
@@ -156,6 +156,7 @@ def store_summary(spark: SparkSession, folder: str) -> DataFrame:
         before[r.shard], total = total, total + r.n
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_encoder.cache_clear()  # the worker may have written the store just before
         for batch in batches:
             for row in range(batch.num_rows):
                 b = batch.slice(row, 1).to_pylist()[0]

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
 
 #: A mark after a word and before a blank.
-LAST_MARK = re.compile(rb"([.,])(?<=[a-z0-9].)(?=\s)")
+LAST_MARK = r"([a-z0-9])([.,])([ \t\n])"
 
 
 class WordEncoder:
@@ -27,15 +28,15 @@ class WordEncoder:
     Beyond ``limit`` words, those not met again since the last time are forgotten.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 150_000):
+    def __init__(self, tokenizer_json: str, limit: int = 100_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         spec = json.loads(tokenizer_json)
-        self.special = [t["content"].encode().lower() for t in spec["added_tokens"]]
+        self.special = [t["content"].lower() for t in spec["added_tokens"]]
         self.fold = self._ids("A") == self._ids("a")
-        self.limit, self.memo, self.earlier = limit, {}, {}
+        self.limit, self.memo, self.earlier = limit, {"": b""}, {}
         self.pattern, self.marks_apart = None, False
         suffix = spec["model"].get("end_of_word_suffix")
         splits = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
@@ -47,48 +48,61 @@ class WordEncoder:
             self.ends[[i for piece, i in vocab.items() if piece.endswith(suffix)]] = True
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Put the ids of new words into the memo."""
         for at in range(0, len(words), 1000):
             part = words[at : at + 1000]
-            texts = [w.decode() for w in part]
-            ids = np.array(self._ids(" ".join(texts)), dtype=self.dtype)
+            ids = np.array(self._ids(" ".join(part)), dtype=self.dtype)
             cuts = np.concatenate(([0], np.flatnonzero(self.ends[ids]) + 1))
-            pieces = np.cumsum([0] + [len(self.pattern.findall(t)) for t in texts])
+            pieces = np.cumsum([0] + [len(p) for p in map(self.pattern.findall, part)])
             if pieces[-1] == len(cuts) - 1 and cuts[-1] == len(ids):
                 raw, at_byte = ids.tobytes(), (cuts[pieces] * self.dtype.itemsize).tolist()
                 self.memo.update(zip(part, (raw[a:b] for a, b in zip(at_byte, at_byte[1:]))))
             else:
-                self.memo.update((w, np.array(self._ids(t), dtype=self.dtype).tobytes()) for w, t in zip(part, texts))
+                self.memo.update((w, np.array(self._ids(w), dtype=self.dtype).tobytes()) for w in part)
 
-    def encode(self, texts: Iterable[str | None], chunk: int = 1 << 18) -> Iterator[bytes]:
-        """The ids of each text in order; NULL counts as empty. Holds about ``chunk`` bytes of words."""
+    def encode(self, texts: Iterable[str | None], chunk: int = 1 << 22) -> Iterator[bytes]:
+        """The ids of each text in order; NULL counts as empty. Holds about ``chunk`` characters."""
         held, size = [], 0
         for text in texts:
-            raw = (text or "").encode()
-            lower = raw.lower()
-            if not self.pattern or any(s in lower for s in self.special):
-                held.append(np.array(self._ids(text or ""), dtype=self.dtype).tobytes())
-            else:
-                raw = lower if self.fold else raw
-                held.append((LAST_MARK.sub(rb" \1", raw) if self.marks_apart else raw).split())
-            size += len(raw)
+            held.append(text or "")
+            size += len(held[-1])
             if size >= chunk:
-                yield from self._joined(held)
+                yield from self._encode(held)
                 held, size = [], 0
-        yield from self._joined(held)
-
-    def _joined(self, held: list) -> Iterator[bytes]:
+        yield from self._encode(held)
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Split the texts into words, look up each different word once, and put the ids together."""
+        column = pa.array(texts, pa.string())
+        lower = pc.ascii_lower(column)
+        whole = np.full(len(texts), self.pattern is None)
+        for mark in self.special:
+            whole |= pc.match_substring(lower, mark).to_numpy(zero_copy_only=False)
+        column = pc.if_else(pa.array(whole), "", lower if self.fold else column)
+        if self.marks_apart:
+            column = pc.replace_substring_regex(column, LAST_MARK, r"\1 \2\3")
+        split = pc.ascii_split_whitespace(column)
+        coded = split.flatten().dictionary_encode()
+        words, at = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self.memo) > self.limit:
-            self.earlier, self.memo = self.memo, {}
-        new = set().union(*(h for h in held if isinstance(h, list))) - self.memo.keys()
+            self.earlier, self.memo = self.memo, {"": b""}
+        new = set(words) - self.memo.keys()
         known = new & self.earlier.keys()
         self.memo.update((w, self.earlier[w]) for w in known)
         self._learn(list(new - known))
-        for h in held:
-            yield b"".join(map(self.memo.__getitem__, h)) if isinstance(h, list) else h
+        ids = list(map(self.memo.__getitem__, words))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
+        # Every word's place among the ids of the different words, and among those of the texts.
+        places = np.cumsum(sizes) - sizes
+        ends = np.concatenate(([0], np.cumsum(sizes[at])))
+        flat = np.frombuffer(b"".join(ids), self.dtype)
+        joined = flat[np.arange(ends[-1]) + np.repeat(places[at] - ends[:-1], sizes[at])].tobytes()
+        cuts = (ends[split.offsets.to_numpy()] * self.dtype.itemsize).tolist()
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            yield np.array(self._ids(texts[i]), dtype=self.dtype).tobytes() if whole[i] else joined[a:b]
 
 
 @lru_cache(maxsize=2)
