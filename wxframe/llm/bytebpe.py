@@ -8,7 +8,6 @@ form a known one, the pair with the lowest rank merges first, the leftmost of eq
 from __future__ import annotations
 
 import base64
-import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -16,16 +15,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from wxframe.llm.memo import joined
+
 #: Letters, numbers and marks with the blank before them, English endings, and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PIECES = regex.compile(SPLIT_PATTERN)
-#: A blank beside other white space, or at an end of the text.
-WIDE_SPACE = re.compile(r" (?:\s|\Z)|\s |\A ")
+#: A blank beside other white space or at an end of the text, or the mark that texts are cut at.
+WIDE_SPACE = r" [\pZ\x09-\x0D\x1C-\x1F\x{85}]|[\pZ\x09-\x0D\x1C-\x1F\x{85}] |\A | \z|\x00"
 NO_PAIR = 1 << 62
 
 
@@ -151,7 +153,7 @@ class PieceMerger:
 class ByteCodec:
     """Encodes texts and decodes ids; remembers words it has met, up to ``limit`` characters."""
 
-    def __init__(self, rank_file: bytes, limit: int = 4_000_000):
+    def __init__(self, rank_file: bytes, limit: int = 6_000_000):
         self.ranks = read_ranks(rank_file)
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
@@ -171,35 +173,44 @@ class ByteCodec:
                 some = alike[at : at + 5000]
                 self.memo.update(zip([pieces[i] for i in some], self.merger.merge([raws[i] for i in some])))
 
-    def encode(self, texts: Iterable[str | None], block: int = 1 << 20) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None], block: int = 1 << 23) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers; NULL counts as empty.
 
-        A piece never reaches across a lone blank, but takes it along in front. So texts are cut
-        there, and each word is split into pieces only once. Texts in which a blank has more white
-        space beside it are split as they are. New words wait until there are ``block`` characters of text.
+        Works on about ``block`` characters of text at a time.
         """
         held, size = [], 0
         for text in texts:
-            text = text or ""
-            whole = "\0" in text or WIDE_SPACE.search(text)
-            held.append(PIECES.findall(text) if whole else text.replace(" ", "\0 ").split("\0"))
-            size += len(text)
+            held.append(text or "")
+            size += len(held[-1])
             if size > block:
-                yield from self._joined(held)
+                yield from self._encode(held)
                 held, size = [], 0
-        yield from self._joined(held)
+        yield from self._encode(held)
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Look up each different word of the texts once.
 
-    def _joined(self, held: list[list[str]]) -> Iterator[bytes]:
+        A piece never reaches across a lone blank, but takes it along in front. So texts are cut
+        there, and each word is split into pieces only once. Texts in which a blank has more white
+        space beside it are split as they are.
+        """
+        column = pa.array(texts, pa.string())
+        whole = pc.match_substring_regex(column, WIDE_SPACE)
+        cut = pc.split_pattern(pc.replace_substring(pc.if_else(whole, "", column), " ", "\0 "), "\0")
+        coded = cut.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
         if self.size > self.limit:
             self.memo, self.size = {}, 0
-        words = list(set().union(*held) - self.memo.keys())
-        pieces = list(map(PIECES.findall, words))
-        self._merge(list(set().union(*pieces) - self.memo.keys()))
+        own = {i: PIECES.findall(texts[i]) for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)).tolist()}
+        new = [w for w in words if w not in self.memo]
+        pieces = list(map(PIECES.findall, new))
+        self._merge(list(set().union(*pieces, *own.values()) - self.memo.keys()))
         ids = self.memo.__getitem__
-        self.memo.update([(w, b"".join(map(ids, p))) for w, p in zip(words, pieces) if len(p) != 1])
-        self.size += sum(map(len, words))
-        for parts in held:
-            yield b"".join(map(ids, parts))
+        self.memo.update([(w, b"".join(map(ids, p))) for w, p in zip(new, pieces) if len(p) != 1])
+        self.size += sum(map(len, new))
+        cut_ids = joined(list(map(ids, words)), coded.indices.to_numpy(), cut.offsets.to_numpy(), 4)
+        for i, of_text in enumerate(cut_ids):
+            yield b"".join(map(ids, own[i])) if i in own else of_text
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+
 
 class Memo(dict):
     """Maps a word to its computed value, computing it on first use.
@@ -24,3 +26,19 @@ class Memo(dict):
                 self.clear()
             self[word] = value
         return value
+
+
+def joined(found: list[bytes], words: np.ndarray, ends: np.ndarray, width: int) -> list[bytes]:
+    """Put together what was found for each word of some texts.
+
+    ``found`` has the values of the different words, each of whole items of ``width`` bytes.
+    ``words`` numbers the words of all texts, one text after the other, cut at ``ends``.
+    """
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // width
+    # Every word's place among the items of the different words, and among those of the texts.
+    places = np.cumsum(sizes) - sizes
+    after = np.concatenate(([0], np.cumsum(sizes[words])))
+    items = np.frombuffer(b"".join(found), f"V{width}")
+    raw = items[np.arange(after[-1]) + np.repeat(places[words] - after[:-1], sizes[words])].tobytes()
+    cuts = (after[ends] * width).tolist()
+    return [raw[a:b] for a, b in zip(cuts, cuts[1:])]

@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 LONGEST = 5
 #: Bits of the map of proposed phrases and of one of its stored blocks, in powers of two.
 MAP_BITS, BLOCK_BITS = 27, 15
+NEXT_WORD = 0x9FB21C651E98DF25
 BREAK = b"."
 #: Marks and line breaks end a piece; no phrase crosses them.
 BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", BREAK * 10)
-FIELDS = {"lang": pa.string(), "size": pa.int32(), "phrase": pa.string(), "place": pa.int64(), "n": pa.int64()}
+FIELDS = {"lang": pa.string(), "size": pa.int32(), "phrase": pa.string(), "n": pa.int64()}
 
 
 class _Numbers(dict):
@@ -52,6 +53,20 @@ def _blocks(raw: bytes, size: int = 1 << 20) -> Iterator[bytes]:
         at = end
 
 
+def _places(hashes: np.ndarray) -> np.ndarray:
+    """The bit of the map for each phrase."""
+    mixed = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+
+
+def _hash(lang: str, phrase: str) -> int:
+    """The hash of a phrase, as :func:`count_run` builds it word by word."""
+    total = xxhash.xxh3_64_intdigest(lang)
+    for i, word in enumerate(phrase.split(" ")):
+        total = (total * (NEXT_WORD if i else 1) + xxhash.xxh3_64_intdigest(word)) % (1 << 64)
+    return total
+
+
 def _in_map(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1 != 0
 
@@ -71,12 +86,11 @@ def count_run(lang: str, words: np.ndarray, names: list[bytes], proposed, counte
     for size in range(1, LONGEST + 1):
         _, start, which, n = np.unique(parts, return_index=True, return_inverse=True, return_counts=True)
         start = at[start]
-        mixed = (rolled[start] ^ (rolled[start] >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-        places = (mixed >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+        places = _places(rolled[start])
         new = np.flatnonzero(~old[start] & (n >= least))
         of_words = [pc.take(texts, pa.array(words[start[new] + i])) for i in range(size)]
         phrases = pc.binary_join_element_wise(*of_words, " ")
-        columns = [pa.repeat(lang, len(new)), pa.repeat(size, len(new)), phrases, places[new], n[new]]
+        columns = [pa.repeat(lang, len(new)), pa.repeat(size, len(new)), phrases, n[new]]
         yield pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, FIELDS.values())], [*FIELDS])
 
         numbers, known, before = np.zeros(len(rolled), np.int64), np.zeros(len(rolled), bool), np.zeros(len(rolled), bool)
@@ -88,13 +102,13 @@ def count_run(lang: str, words: np.ndarray, names: list[bytes], proposed, counte
         known[at] = part[which]
         at = np.flatnonzero(known[:-1] & known[1:])
         parts, old = numbers[at] << 32 | numbers[at + 1], before[:-1] & before[1:]
-        rolled = rolled[:-1] * np.uint64(0x9FB21C651E98DF25) + own[size:]
+        rolled = rolled[:-1] * np.uint64(NEXT_WORD) + own[size:]
         if not len(at):
             return
 
 
 def count_phrases(docs: DataFrame, proposed: np.ndarray, counted: np.ndarray | None = None, least: int = 1, run: int = 1_000_000) -> DataFrame:
-    """Occurrences of phrases in all texts: ``lang, size, phrase, n, place``.
+    """Occurrences of phrases in all texts: ``lang, size, phrase, n``.
 
     The row of size 0 has the number of words of its language. Each task adds up runs of about
     ``run`` words before anything is shuffled.
@@ -108,7 +122,7 @@ def count_phrases(docs: DataFrame, proposed: np.ndarray, counted: np.ndarray | N
             for lang, (numbers, words) in held.items():
                 words = np.frombuffer(words, np.int32)
                 if maps.value[1] is None:
-                    total = [[lang], [0], [""], [0], [np.count_nonzero(words)]]
+                    total = [[lang], [0], [""], [np.count_nonzero(words)]]
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(total, FIELDS.values())], [*FIELDS])
                 yield from count_run(lang, words, list(numbers), *maps.value, least)
 
@@ -126,13 +140,20 @@ def count_phrases(docs: DataFrame, proposed: np.ndarray, counted: np.ndarray | N
         yield from counts()
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    parts = texts.mapInArrow(count, "lang string, size int, phrase string, place bigint, n bigint")
-    return parts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"), F.first("place").alias("place"))
+    parts = texts.mapInArrow(count, "lang string, size int, phrase string, n bigint")
+    return parts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
 
 
 def phrase_map(phrases: DataFrame) -> np.ndarray:
     """The bit map of all phrases that longer ones can be made of, put together on the executors."""
-    blocks = phrases.where(F.col("size").between(1, LONGEST - 1)).groupBy(F.shiftright("place", BLOCK_BITS).alias("block"))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = np.array(list(map(_hash, *(c.to_pylist() for c in batch.columns))), np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(_places(hashes))], ["place"])
+
+    parts = phrases.where(F.col("size").between(1, LONGEST - 1)).select("lang", "phrase")
+    blocks = parts.mapInArrow(place, "place bigint").groupBy(F.shiftright("place", BLOCK_BITS).alias("block"))
     bits = np.zeros((1 << (MAP_BITS - BLOCK_BITS), 1 << (BLOCK_BITS - 3)), np.uint8)
     for row in blocks.agg(F.bitmap_construct_agg(F.col("place") % (1 << BLOCK_BITS)).alias("bits")).toLocalIterator():
         bits[row.block] = np.frombuffer(row.bits, np.uint8)

@@ -93,6 +93,7 @@ def write_store(
                     [pa.array(shard, pa.int32()), part.column(0), pa.array(counts, pa.int64()), pa.array(frames, pa.binary())],
                     ["shard", "doc_id", "n", "frame"],
                 )
+            pa.default_memory_pool().release_unused()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, shard, block, start, size = [], None, 0, 0, 0

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
+from wxframe.llm.memo import joined
 
 #: A mark after a word and before a blank.
 LAST_MARK = r"([a-z0-9])([.,])([ \t\n])"
@@ -93,16 +94,9 @@ class WordEncoder:
         known = new & self.earlier.keys()
         self.memo.update((w, self.earlier[w]) for w in known)
         self._learn(list(new - known))
-        ids = list(map(self.memo.__getitem__, words))
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
-        # Every word's place among the ids of the different words, and among those of the texts.
-        places = np.cumsum(sizes) - sizes
-        ends = np.concatenate(([0], np.cumsum(sizes[at])))
-        flat = np.frombuffer(b"".join(ids), self.dtype)
-        joined = flat[np.arange(ends[-1]) + np.repeat(places[at] - ends[:-1], sizes[at])].tobytes()
-        cuts = (ends[split.offsets.to_numpy()] * self.dtype.itemsize).tolist()
-        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            yield np.array(self._ids(texts[i]), dtype=self.dtype).tobytes() if whole[i] else joined[a:b]
+        ids = joined(list(map(self.memo.__getitem__, words)), at, split.offsets.to_numpy(), self.dtype.itemsize)
+        for i, own in enumerate(ids):
+            yield np.array(self._ids(texts[i]), dtype=self.dtype).tobytes() if whole[i] else own
 
 
 @lru_cache(maxsize=2)
