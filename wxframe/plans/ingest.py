@@ -24,8 +24,8 @@ from wxframe.plans import archives as AR
 from wxframe.plans import downloads as D
 from wxframe.sources import http as H
 from wxframe.sources import stationcsv as C
-from wxframe.sources.results import read_results
 from wxframe.sources.tables import read_table, work_dir
+from wxframe.streaming.observations import LAYER_STATE
 
 MANIFEST = ["year", "archive", "member", "url", "bytes"]
 
@@ -93,7 +93,8 @@ def ingest_then_analyze(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out = (out_dir or work_dir(spark, "ingest-analyze")).rstrip("/")
     ingest_year_archives(spark, tables_dir, f"{out}/archives", seed)
     paths = AN.analyze_archive_files(stored_archives(spark, f"{out}/archives"), f"{out}/analysis")
-    return read_results(spark, paths["heatmap"]).select(*AN.LAYER_COLUMNS)
+    # With its schema given, a layer without points reads back as empty.
+    return spark.read.schema(LAYER_STATE).parquet(paths["heatmap"]).select(*AN.LAYER_COLUMNS)
 
 
 def map_years(targets: DataFrame, listings: DataFrame, downloads: DataFrame, out_dir: str) -> DataFrame:
