@@ -4,7 +4,8 @@ A store is a folder with two Parquet tables. ``dictionary`` has one row: the zst
 dictionary trained on serialized id arrays, its SHA-256 and the bytes per id. ``blocks`` holds
 the documents in ascending ``doc_id`` order, many to a row: their frames one after the other in
 ``data``, and in the index columns each document's id, frame offset and position in the token
-stream. Reading a few short documents touches the index columns and only the blocks they are in.
+stream. ``first_doc`` and ``last_doc`` bound a block's ids, so reading a few short documents skips the
+row groups that can't hold them.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from wxframe.llm.wordencoder import WordEncoder, word_encoder
 
 BLOCKS = (
-    "shard int, block int, doc_ids array<bigint>, offsets array<bigint>, starts array<bigint>, "
+    "shard int, block int, first_doc bigint, last_doc bigint, doc_ids array<bigint>, offsets array<bigint>, starts array<bigint>, "
     "n_tokens bigint, dictionary string, data binary"
 )
 
@@ -101,13 +103,16 @@ def write_store(
         def row() -> pa.RecordBatch:
             lengths = np.cumsum([0] + [len(f) for _, _, f in held])[:-1]
             starts = start + np.cumsum([0] + [n for _, n, _ in held])[:-1]
-            columns = [shard, block, [d for d, _, _ in held], lengths.tolist(), starts.tolist()]
+            ids = [d for d, _, _ in held]
+            known = [d for d in ids if d is not None] or [None]
+            columns = [shard, block, known[0], known[-1], ids, lengths.tolist(), starts.tolist()]
             columns += [sum(n for _, n, _ in held), digest, b"".join(f for _, _, f in held)]
             return pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip(columns, types)], names)
 
         names = [c.split()[0] for c in BLOCKS.split(", ")]
         longs = pa.list_(pa.int64())
-        types = [pa.int32(), pa.int32(), longs, longs, longs, pa.int64(), pa.string(), pa.binary()]
+        types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), longs, longs, longs, pa.int64(), pa.string(), pa.binary()]
+        word_encoder.cache_clear()  # all texts are encoded by now
         for batch in batches:
             for s, doc, n, frame in zip(*(c.to_pylist() for c in batch.columns)):
                 if held and (s != shard or size + len(frame) > block_bytes):
@@ -181,7 +186,8 @@ def read_documents(spark: SparkSession, folder: str, doc_ids: list[int]) -> Data
     """The ids of the named documents: ``doc_id, ids``, from the frames that hold them alone."""
     decode = _decoder(spark, folder)
     wanted = F.array(*[F.lit(int(d)).cast("long") for d in doc_ids])
-    blocks = spark.read.parquet(f"{folder}/blocks").where(F.arrays_overlap("doc_ids", wanted))
+    inside = [(F.col("first_doc") <= int(d)) & (F.col("last_doc") >= int(d)) for d in doc_ids]
+    blocks = spark.read.parquet(f"{folder}/blocks").where(reduce(or_, inside, F.lit(False)))
     places = blocks.select("data", "dictionary", F.posexplode("doc_ids").alias("i", "doc_id"), "offsets").where(
         F.array_contains(wanted, F.col("doc_id"))
     )
