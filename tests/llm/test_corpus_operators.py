@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from wxframe.llm import (
@@ -142,9 +143,9 @@ def test_quality_counts_and_votes(spark, docs, none, tmp_path):
         assert (got[i].n_words, got[i].word_chars, got[i].n_repeat_words) == (len(words), sum(map(len, words)), len(again))
     junk = [(1000 + i, "### $$$ word*** " * 3 + invented(i)[0][1].replace(" ", "### "), None, None) for i in range(20)]
     both = docs.union(spark.createDataFrame(junk, SCHEMA))
-    kept = {r.doc_id for r in quality.keep_sound(both).collect()}
+    kept = {r.doc_id for r in quality.keep_sound(both, f"{tmp_path}/b").collect()}
     assert set(range(60)) <= kept and max(kept) < 1000
-    assert quality.keep_sound(none).count() == 0
+    assert quality.keep_sound(none, f"{tmp_path}/c").count() == 0
 
 
 def test_mix_comes_near_its_targets(docs, none):
@@ -256,6 +257,55 @@ def test_url_rules_and_host_list(spark, tmp_path):
     assert urlfilter.judge_urls(pages.limit(0), rules, f"{tmp_path}/0").count() == 0
 
 
+def test_own_columns_survive_clashes_with_intermediate_names(spark, tmp_path):
+    names = ["other_id", "text_digest", "mixed_id", "mixed_copies", "matches_found", "quality_stats", "page_host", "HOST_TEXTS", "judged", "keys_asked"]
+    text = " ".join(f"word{i}" for i in range(60)) + "."
+    one = spark.createDataFrame([(1, text, "s", "http://a.org/x", "<p>x")], "doc_id long, text string, source string, url string, html string")
+    docs = one.select("*", *[F.lit(i).alias(n) for i, n in enumerate(names)])
+    benchmark = spark.createDataFrame([(1, "nothing of it")], "item_id long, text string")
+    for done in (
+        neardup.keep_distinct(docs, f"{tmp_path}/a"),
+        mixing.mix(docs),
+        decontaminate.keep_uncontaminated(docs, benchmark),
+        decontaminate.contamination(docs, benchmark),
+        quality.keep_sound(docs, f"{tmp_path}/b"),
+        pagetext.main_texts(docs, f"{tmp_path}/c"),
+        urlfilter.judge_urls(docs, {"org/": "allow"}, f"{tmp_path}/d"),
+    ):
+        row = done.first()
+        assert [row[n] for n in names] == list(range(len(names)))
+
+
+def test_cascade_equals_its_list(spark, tmp_path):
+    keys = spark.range(20_000).select(urlfilter.hash_pair(F.col("id").cast("string")).alias("k"), (F.col("id") % 7 == 0).alias("listed"))
+    keys = keys.select("k.x", "k.y", "listed").repartition(5)
+    cascade = urlfilter.build_cascade(keys, f"{tmp_path}/a")
+    x, y, listed = (np.array(c) for c in zip(*keys.collect()))
+    assert len(cascade.levels) > 1 and (cascade.listed(x, y) == listed).all()
+
+
+def test_plain_numbers_are_no_phone_numbers():
+    for text in ("price 1200 3400 EUR", "2020 2021 2022", "rows 10 200 3000", "112-555-0100"):
+        assert pseudonyms.replaced(text, b"key") == (text, {})
+    for text in ("212-555-0100", "+1 (212) 555-0100", "(212) 555-0100", "0151 234 5678"):  # invented
+        assert pseudonyms.replaced(text, b"key")[1] == {"phone": 1}, text
+
+
+def test_labels_of_an_article_stay_and_comments_go():
+    rows = "<table><tr><td>Price<td>{0} EUR<tr><td>Weight<td>{0} kg</table><ul><li>Salt<li>Spice {0}</ul>"
+    for html in ("<article><p>Article {0}" + rows + "</article>", "<div><p>Article {0}" + rows.split("<ul>")[0] + "</div>"):
+        pages = [pagetext.blocks(html.format(i)) for i in range(3000)]
+        wrapper = pagetext.page_wrapper(pages[0])
+        for page in pages[1:]:
+            wrapper = pagetext.both(wrapper, pagetext.page_wrapper(page))
+        known = set(pagetext.host_texts(wrapper))
+        assert pagetext.article(pages[7], known).startswith("Article 7\nPrice\n7 EUR\nWeight\n7 kg")
+    for mark in ("comment-body", "comments-wrapper", "reader-comments", "related-articles", "nav-wrapper", "sidebar-content"):
+        assert [t for p, t, _ in pagetext.blocks(f"<p>A<div class='{mark}'><p>B</div>") if "!" not in p] == ["A"], mark
+    page = "<article class='post sidebar-right'><p>A</article><article class=comment><p>B</article>"
+    assert [t for p, t, _ in pagetext.blocks(page) if "!" not in p] == ["A"]
+
+
 def test_page_text(spark, tmp_path):
     # An invented page with everything that isn't the article.
     page = (

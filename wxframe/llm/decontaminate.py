@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from wxframe.llm.names import free_names
+
 #: Letters, digits and everything outside ASCII belong to words; A-Z become a-z, the rest is blank.
 WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
@@ -139,8 +141,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, pass_
         passes[-1].append((row.item_id, row.text))
 
     text = F.col("text").cast("string")
-    found = docs.withColumn("matches_found", F.array(*[_search_column(items, window)(text) for items in passes]))
-    all_found = F.col("matches_found")
+    (name,) = free_names(docs, "matches_found")
+    found = docs.withColumn(name, F.array(*[_search_column(items, window)(text) for items in passes]))
+    all_found = F.col(name)
     items = F.array_sort(F.array_distinct(F.flatten(all_found["items"])))
     return found.withColumns(
         {
@@ -150,7 +153,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, pass_
             "items_sha256": F.sha2(F.array_join(items, ","), 256),
             "contaminated": F.size(F.flatten(all_found["spans"])) > 0,
         }
-    ).drop("matches_found")
+    ).drop(name)
 
 
 def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

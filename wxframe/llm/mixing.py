@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wxframe.llm.names import free_names
+
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text.cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -129,10 +131,11 @@ def mix_sizes(
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` as often as :func:`mix_sizes` takes them, with their columns unchanged."""
-    copies = mix_sizes(docs, **options).groupBy(F.col("doc_id").alias("mixed_id")).agg(
-        F.sort_array(F.collect_list("copies")).alias("mixed_copies")
-    )
-    one = copies.select("mixed_id", F.element_at("mixed_copies", -1).alias("mixed_copies")).where("mixed_copies > 0")
-    found = docs.join(one, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    return found.select(docs["*"], F.explode(F.sequence(F.lit(1), F.col("mixed_copies"))).alias("mixed_copy")).drop("mixed_copy")
+    """The rows of ``docs`` as often as :func:`mix_sizes` takes them, with their columns unchanged.
+
+    Rows that share a ``doc_id`` are all taken as often as the one taken most.
+    """
+    key, times, copy = free_names(docs, "mixed_id", "mixed_copies", "mixed_copy")
+    taken = mix_sizes(docs, **options).groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(times))
+    found = docs.join(taken.where(F.col(times) > 0), F.col("doc_id").eqNullSafe(F.col(key)))
+    return found.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).drop(key, times, copy)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wxframe.llm.graph import components
 from wxframe.llm.groups import groups, in_cells
+from wxframe.llm.names import free_names
 
 HASHES, BATCH = 120, 30
 _random = np.random.default_rng(20240229)
@@ -229,9 +230,7 @@ def keep_distinct(docs: DataFrame, folder: str, percent: int = 85) -> DataFrame:
     The document with the smallest ``doc_id`` stays. Rows that repeat both ``doc_id`` and text
     are copies, and one of them stays.
     """
-    gone = near_duplicates(docs, folder, percent).where("not kept").select(F.col("doc_id").alias("gone")).distinct()
-    left = docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
-    name = "text_digest"
-    while name in docs.columns:
-        name += "_"
+    other, name = free_names(docs, "other_id", "text_digest")
+    gone = near_duplicates(docs, folder, percent).where("not kept").select(F.col("doc_id").alias(other)).distinct()
+    left = docs.join(gone, F.col("doc_id") == F.col(other), "left_anti")
     return left.withColumn(name, F.xxhash64("text")).dropDuplicates(["doc_id", name]).drop(name)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from wxframe.llm.names import free_names
 from wxframe.llm.urlfilter import url_parts
 
 BLOCKS = set(
@@ -40,12 +41,15 @@ OUTSIDE = set("head nav footer aside form menu dialog button select search field
 OUTSIDE_WORDS = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer gdpr login masthead menu menubar modal nav navbar navigation newsletter notice notices notification pagination "
-    "popup promo related replies search share sharing sidebar signup social sponsor sponsored subscribe teaser widget".split()
+    "popup promo related replies reply search share sharing sidebar signup social sponsor sponsored subscribe teaser widget".split()
 )
 PART_WORDS = set(
-    "area bar bottom box button buttons container footer global header inner item items left link links list main post posts "
-    "primary right secondary section site slot top unit".split()
+    "area articles author bar body bottom box button buttons container content footer global group header heading inner item "
+    "items left link links list main meta outer post posts primary reader readers right secondary section site slot text "
+    "thread title top unit user users wrap wrapper".split()
 )
+#: Of these, the ones that mark an ``article`` element as something else than the page's article.
+OTHER_ARTICLES = set("advertisement comment comments promo related replies reply sponsored teaser".split())
 #: Elements whose ids are made from their text.
 TEXT_BLOCKS = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 
@@ -66,7 +70,7 @@ def names_furniture(name: str, attributes: str) -> bool:
             continue
         for mark in value.strip("\"'").lower().split():
             words = set(re.findall(r"[^\W\d_]+", mark))
-            if words & OUTSIDE_WORDS and words <= OUTSIDE_WORDS | PART_WORDS:
+            if words & (OTHER_ARTICLES if name == "article" else OUTSIDE_WORDS) and words <= OUTSIDE_WORDS | PART_WORDS:
                 return True
     return False
 
@@ -127,7 +131,7 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
         if name != "hr":
             within_article = any(n in ("article", "main") for n, _ in stack)
             outside = name in OUTSIDE or (name == "header" and not within_article)
-            outside |= name not in ("html", "body", "article", "main") and names_furniture(name, m["more"])
+            outside |= name not in ("html", "body", "main") and names_furniture(name, m["more"])
             stack.append((name, name + "!" * outside))
     parts.append(page[at:])
     flush()
@@ -166,13 +170,17 @@ def joined(texts: dict[str, int], more: dict[str, int], most: int = 1000) -> dic
     """Pages for each text of a slot, added up in ``texts``.
 
     Of very many texts the rare ones are forgotten. What the last one forgotten counted is taken
-    off all, so no text ever counts for more pages than it is on.
+    off all, so no text ever counts for more pages than it is on. All that is taken off is added up
+    under an empty key, so it still shows that the texts of the slot differ.
     """
     for key, pages in more.items():
         texts[key] = texts.get(key, 0) + pages
     if len(texts) > 2 * most:
+        total = sum(texts.values())
+        texts.pop("", None)
         least = sorted(texts.values(), reverse=True)[most]
         texts = {key: pages - least for key, pages in texts.items() if pages > least}
+        texts[""] = total - sum(texts.values())
     return texts
 
 
@@ -233,14 +241,22 @@ def host_texts(wrapper: list, least_pages: int = 4) -> list[str]:
     A text on fewer than ``least_pages`` may as well come from copies of one article.
 
     Pages with an article element and pages without one are compared among themselves. Headings
-    always count as slots, as many articles have the same ones.
+    always count as slots, as many articles have the same ones. Where the entries of a table or list
+    differ on most pages, those that don't are its labels, and they belong to the article.
     """
-    out = []
+    out: dict[str, list[str]] = {}
+    differing = set()
     for path, _, _, texts in wrapper[2]:
         pages = wrapper[0] if in_article(path) else wrapper[1]
-        if not re.search(r"(?:^|/)h[1-6](?:/|$)", path):
-            out += [key for key, n in texts.items() if n >= least_pages and 2 * n > pages]
-    return out
+        if re.search(r"(?:^|/)h[1-6](?:/|$)", path):
+            continue
+        same = [key for key, n in texts.items() if key and n >= least_pages and 2 * n > pages]
+        holder = re.match(r".*/(?:table|dl|ul|ol)(?=/)" if in_article(path) else r".*/(?:table|dl)(?=/)", path)
+        place = holder[0] if holder else path
+        out.setdefault(place, []).extend(same)
+        if holder and 2 * (sum(texts.values()) - sum(texts[key] for key in same)) > pages:
+            differing.add(place)
+    return [key for place, same in out.items() if place not in differing for key in same]
 
 
 def article(found: list[tuple[str, str, int]], known: set[str]) -> str:
@@ -312,6 +328,7 @@ def main_texts(pages: DataFrame, folder: str) -> DataFrame:
         out = [article(blocks(page or ""), set(() if known is None else known)) for page, known in zip(pages, texts)]
         return pd.Series(out, dtype=object)
 
-    found = pages.withColumn("page_host", host).join(wrappers, F.col("page_host") == F.col("wrapper_host"), "left")
-    found = found.withColumn("text", extract(F.col("html").cast("string"), "host_texts"))
-    return found.withColumn("n_chars", F.char_length("text").cast("long")).drop("page_host", "wrapper_host", "host_texts")
+    own, other, texts = free_names(pages, "page_host", "wrapper_host", "host_texts")
+    found = pages.withColumn(own, host).join(wrappers.toDF(other, texts), F.col(own) == F.col(other), "left")
+    found = found.withColumn("text", extract(F.col("html").cast("string"), texts))
+    return found.withColumn("n_chars", F.char_length("text").cast("long")).drop(own, other, texts)

@@ -37,6 +37,8 @@ PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in FORM
 SINGLE = {kind: re.compile(pattern) for kind, pattern in FORMATS.items()}
 #: Groups that card numbers are written in. Digits in such groups are one number, valid or not.
 CARD_GROUPS = re.compile(r"(?<!\d)(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5}|\d{13,19})(?!\d)")
+#: Phone numbers without a prefix. Other plain groups of digits are prices, years or counts.
+AREA_NUMBER = re.compile(r"[2-9]\d\d([ .-])\d{3}\1\d{4}")
 #: A text without any of these holds nothing that the formats match.
 MARKS = re.compile("[0-9@=:]")
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
@@ -137,7 +139,14 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
         body = permuted_text(plain[4:], key, kind)
         return _refill(found, plain[:2] + _iban_check(plain[:2], body) + body)
     if kind == "phone":
-        return _refill(found, permuted_text(plain, key, kind)) if 8 <= len(plain) <= 15 else None
+        if not 8 <= len(plain) <= 15 or (found[0] not in "+(0" and not AREA_NUMBER.fullmatch(found)):
+            return None
+        if found[0] == "0":
+            return _refill(found, "0" + permuted_text(plain[1:], key, kind))
+        while True:  # walk the cycle to the next number that is written like this one
+            new = _refill(found, plain := permuted_text(plain, key, kind))
+            if new[0] in "+(" or AREA_NUMBER.fullmatch(new):
+                return new
     if kind == "credential" and (m := re.match(r"\w+\s*[=:]\s*", found)):
         return m[0] + permuted_text(found[m.end() :], key, kind)
     return permuted_text(found, key, kind)
@@ -197,8 +206,12 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
 
     ``private_kinds`` maps each kind found to its number. Texts without such values, empty and
     NULL ones stay as they are, and so do numbers and dates whose check fails: an order number of
-    16 digits is no card number. Other columns are kept; rows are neither moved nor dropped.
+    16 digits is no card number. A phone number starts with ``+``, ``0`` or a bracket or is written
+    in groups of 3, 3 and 4 digits. Other columns are kept; rows are neither moved nor dropped.
+    The pseudonyms are as safe as ``key`` is secret; an empty one is refused.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     secret = hashlib.sha256(key.encode()).digest()
 
     @pandas_udf("text string, kinds map<string,long>")

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wxframe.llm.names import free_names
+
 BLANKS = "\t\n\x0b\f\r "
 SOUND, ABSTAIN, JUNK = 1, 0, -1
 
@@ -83,9 +85,9 @@ def text_stats(text: Column) -> Column:
     )
 
 
-def base_failed(s: Column) -> Column:
+def base_failed(s: Column, least_words: int = 50) -> Column:
     """Texts too short or too repetitive to be judged by votes."""
-    return (s["n_words"] < 50) | (100 * s["n_repeat_words"] > 50 * s["n_words"])
+    return (s["n_words"] < least_words) | (100 * s["n_repeat_words"] > 50 * s["n_words"])
 
 
 def votes(s: Column) -> Column:
@@ -187,15 +189,16 @@ def judged(docs: DataFrame, folder: str, threshold: float = 0.5) -> DataFrame:
     )
 
 
-def keep_sound(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+def keep_sound(docs: DataFrame, folder: str, threshold: float = 0.5, least_words: int = 1) -> DataFrame:
     """The rows of ``docs`` whose text passes, with the columns of ``docs`` unchanged.
 
-    The texts are read twice, for the estimate and for the verdict, and never shuffled.
+    A text has to have ``least_words`` and no more than half of its words in repeated windows;
+    the weighed votes decide on the rest. Texts without words and NULL ones go. The rows are
+    written to ``folder`` with their counts, which are thus made once, and never shuffled.
     """
-    name = "quality_stats"
-    while name in docs.columns:
-        name += "_"
+    (name,) = free_names(docs, "quality_stats")
+    with_stats(docs, name).write.mode("error").parquet(folder)
     s = F.col(name)
-    model = fit_votes(with_stats(docs.select("text"), name).where(~base_failed(s)).select(votes(s).alias("votes")))
-    sound = model.probability(votes(s))
-    return with_stats(docs, name).where(~base_failed(s) & (sound >= threshold)).drop(name)
+    counted = docs.sparkSession.read.parquet(folder).where(~base_failed(s, max(1, least_words)))
+    sound = fit_votes(counted.select(votes(s).alias("votes"))).probability(votes(s))
+    return counted.where(sound >= threshold).drop(name)

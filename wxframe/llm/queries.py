@@ -85,9 +85,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its personal data replaced, keyed by ``PSEUDONYM_KEY`` if it is set."""
+    """Every document with its personal data replaced, keyed by the secret in ``PSEUDONYM_KEY``."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymised(docs, os.environ.get("PSEUDONYM_KEY", "unset"))
+    return pseudonyms.pseudonymised(docs, os.environ.get("PSEUDONYM_KEY", ""))
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

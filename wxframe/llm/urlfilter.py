@@ -9,6 +9,7 @@ that a key fails decides. Looking up a URL then needs no join, only a few bits p
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from wxframe.llm.names import free_names
+
 ALLOW, BLOCK, HOST = "allow ", "block ", "host "
 
+#: Bytes of a filter that travel together.
+PIECE = 4096
+
 #: Words that mark a host as unwanted when one of them stands alone in its name.
 UNWANTED_HOST_WORDS = ("adult", "bet", "bets", "casino", "drugs", "escort", "gambling", "malware", "pills", "poker", "porn", "sex", "spam", "viagra", "warez", "xxx")
 
@@ -33,19 +39,27 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 
 def hash_pair(key: Column) -> Column:
-    return F.struct(F.xxhash64(key, F.lit(1)).alias("x"), F.xxhash64(key, F.lit(2)).alias("y"))
+    """Two hashes of a key. The number comes first, so that neither follows from the other."""
+    return F.struct(F.xxhash64(F.lit(1), key).alias("x"), F.xxhash64(F.lit(2), key).alias("y"))
+
+
+def bit_places(x: np.ndarray, y: np.ndarray, depth: int, hashes: int, n_bits: int) -> Iterator[np.ndarray]:
+    """The bits of keys in a level. Each level mixes the hashes anew, so keys that share all bits part in the next."""
+    x = (x.view(np.uint64) ^ np.uint64(depth)) * np.uint64(0x9E3779B97F4A7C15)
+    x, y = x ^ (x >> np.uint64(32)), y.view(np.uint64) | np.uint64(1)
+    for i in range(hashes):
+        yield (x + np.uint64(i) * y) % np.uint64(n_bits)
 
 
 @dataclass(frozen=True)
 class Level:
     bits: bytes
     hashes: int
+    depth: int
 
     def holds(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         bits, found = np.frombuffer(self.bits, np.uint8), np.ones(len(x), bool)
-        x, y, n = x.view(np.uint64), y.view(np.uint64) | np.uint64(1), np.uint64(len(bits) * 8)
-        for i in range(self.hashes):
-            at = (x + np.uint64(i) * y) % n
+        for at in bit_places(x, y, self.depth, self.hashes, len(bits) * 8):
             found &= (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
         return found
 
@@ -57,8 +71,11 @@ class Level:
         return holds
 
 
-def _level(keys: DataFrame, bits_per_key: int, max_bytes: int) -> Level | None:
-    """A Bloom filter of the columns ``x, y``, its bits set by the executors; None beyond the limit."""
+def _level(keys: DataFrame, depth: int, bits_per_key: int, max_bytes: int) -> Level | None:
+    """A Bloom filter of the columns ``x, y``; None beyond the limit.
+
+    Tasks set the bits of their keys, and the executors join these, so the driver gets one filter.
+    """
     n = keys.count()
     size = max(64, -(-n * bits_per_key // 8))
     if size > max_bytes:
@@ -66,19 +83,23 @@ def _level(keys: DataFrame, bits_per_key: int, max_bytes: int) -> Level | None:
     hashes = max(1, round(bits_per_key * 0.7))
 
     def fill(frames):
-        bits = np.zeros(size, np.uint8)
+        bits = np.zeros(-(-size // PIECE) * PIECE, np.uint8)
         for f in frames:
-            x, y = f.x.to_numpy().view(np.uint64), f.y.to_numpy().view(np.uint64) | np.uint64(1)
-            for i in range(hashes):
-                at = (x + np.uint64(i) * y) % np.uint64(size * 8)
+            for at in bit_places(f.x.to_numpy(), f.y.to_numpy(), depth, hashes, size * 8):
                 np.bitwise_or.at(bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
-        for part in np.flatnonzero(np.add.reduceat(bits.astype(np.int64), np.arange(0, size, 4096))):
-            yield pd.DataFrame({"part": [part], "bits": [bits[part * 4096 : (part + 1) * 4096].tobytes()]})
+        pieces = bits.reshape(-1, PIECE)
+        for part in np.flatnonzero(pieces.any(axis=1)):
+            yield pd.DataFrame({"part": [part], "bits": [pieces[part].tobytes()]})
 
-    bits = np.zeros(size, np.uint8)
-    for part, piece in keys.mapInPandas(fill, "part long, bits binary").toLocalIterator():
-        bits[part * 4096 : part * 4096 + len(piece)] |= np.frombuffer(piece, np.uint8)
-    return Level(bits.tobytes(), hashes)
+    @pandas_udf("binary")
+    def united(pieces: pd.Series) -> bytes:
+        return np.bitwise_or.reduce([np.frombuffer(p, np.uint8) for p in pieces]).tobytes()
+
+    bits = bytearray(-(-size // PIECE) * PIECE)
+    filled = keys.mapInPandas(fill, "part long, bits binary").groupBy("part").agg(united("bits"))
+    for part, piece in filled.toLocalIterator():
+        bits[part * PIECE : (part + 1) * PIECE] = piece
+    return Level(bytes(bits[:size]), hashes, depth)
 
 
 @dataclass(frozen=True)
@@ -107,7 +128,7 @@ def build_cascade(universe: DataFrame, folder: str, max_bytes: int = 256 << 20)
     keys, levels = spark.read.parquet(folder), []
     inside, outside = keys.where("listed"), keys.where("not listed")
     while True:
-        level = _level(inside, 12 if not levels else 4, max_bytes)
+        level = _level(inside, len(levels), 12 if not levels else 4, max_bytes)
         if level is None:
             return None
         levels.append(level)
@@ -176,13 +197,12 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], folder: str, blocked_hos
         return pd.DataFrame(rows, columns=["rule", "verdict"])
 
     # Exploding one-element arrays makes the keys columns of their own, computed once a row.
-    found = pages.withColumn("keys_asked", F.explode(F.array(keys())))
-    hashes = F.flatten(F.transform("keys_asked", lambda k: F.array(F.xxhash64(k, F.lit(1)), F.xxhash64(k, F.lit(2)))))
-    found = found.withColumn("keys_hashed", F.explode(F.array(hashes)))
-    found = found.withColumn("judged", verdict("keys_asked", "keys_hashed"))
-    return found.withColumns({"rule": F.col("judged.rule"), "verdict": F.col("judged.verdict")}).drop(
-        "keys_asked", "keys_hashed", "judged"
-    )
+    own, hashed, judged = free_names(pages, "keys_asked", "keys_hashed", "judged")
+    found = pages.withColumn(own, F.explode(F.array(keys())))
+    pair = lambda k: F.array(hash_pair(k)["x"], hash_pair(k)["y"])
+    found = found.withColumn(hashed, F.explode(F.array(F.flatten(F.transform(own, pair)))))
+    found = found.withColumn(judged, verdict(own, hashed))
+    return found.withColumns({"rule": F.col(judged)["rule"], "verdict": F.col(judged)["verdict"]}).drop(own, hashed, judged)
 
 
 def _longest_first(rules: Column) -> Column:
@@ -194,8 +214,9 @@ def _judged_by_join(pages: DataFrame, rules: dict[str, str], blocked_hosts: Data
     """The same verdicts where the host list is too long for a filter."""
     verdicts = F.create_map(*[F.lit(x) for r, v in rules.items() for x in (r, v)])
     fitting = F.filter(asked, lambda k: F.map_contains_key(verdicts, k))
-    blocked = blocked_hosts.select(F.col("host").alias("blocked_host")).distinct()
+    (other,) = free_names(pages, "blocked_host")
+    blocked = blocked_hosts.select(F.col("host").alias(other)).distinct()
     rule = F.get(_longest_first(fitting), F.lit(0))["key"]
-    found = pages.withColumn("rule", rule).join(blocked, F.col("host") == F.col("blocked_host"), "left")
-    own = F.when(F.col("blocked_host").isNotNull(), "block").otherwise("allow")
-    return found.withColumn("verdict", F.coalesce(F.element_at(verdicts, F.col("rule")), own)).drop("blocked_host")
+    found = pages.withColumn("rule", rule).join(blocked, F.col("host") == F.col(other), "left")
+    own = F.when(F.col(other).isNotNull(), "block").otherwise("allow")
+    return found.withColumn("verdict", F.coalesce(F.element_at(verdicts, F.col("rule")), own)).drop(other)
