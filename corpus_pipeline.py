@@ -15,7 +15,7 @@ from wxframe.sources.tables import read_table, work_dir
 
 def keep_sound_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the weighed quality rules reject."""
-    return quality.keep_sound(docs)
+    return quality.keep_sound(docs, work_dir(spark, "quality") + "/counted")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
