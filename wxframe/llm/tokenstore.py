@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache, reduce
 from operator import or_
 from pathlib import Path
@@ -47,6 +48,18 @@ def _sample(docs: DataFrame, rows: int) -> list[str]:
     return [r.text for r in found.select("text").collect() if r.text]
 
 
+@contextmanager
+def _small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Hand Python workers at most ``rows`` rows at a time, which bounds the texts that each holds."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_store(
     docs: DataFrame,
     folder: str,
@@ -83,18 +96,15 @@ def write_store(
         encoder = word_encoder(spec)
         zstd = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary))
         for batch in batches:
-            for at in range(0, batch.num_rows, 1500):
-                part = batch.slice(at, 1500)
-                ids = part.column(0).to_pylist()
-                counts, frames = [], []
-                for raw in encoder.encode(part.column(1).to_pylist()):
-                    counts.append((len(raw) + len(end)) // width)
-                    frames.append(zstd.compress(raw + end))
-                shard = [0 if i is None else int(np.searchsorted(bounds, i)) for i in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shard, pa.int32()), part.column(0), pa.array(counts, pa.int64()), pa.array(frames, pa.binary())],
-                    ["shard", "doc_id", "n", "frame"],
-                )
+            counts, frames = [], []
+            for raw in encoder.encode(batch.column(1).to_pylist()):
+                counts.append((len(raw) + len(end)) // width)
+                frames.append(zstd.compress(raw + end))
+            shard = [0 if i is None else int(np.searchsorted(bounds, i)) for i in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shard, pa.int32()), batch.column(0), pa.array(counts, pa.int64()), pa.array(frames, pa.binary())],
+                ["shard", "doc_id", "n", "frame"],
+            )
             pa.default_memory_pool().release_unused()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +139,8 @@ def write_store(
     encoded = docs.mapInArrow(encode, "shard int, doc_id bigint, n bigint, frame binary")
     ordered = encoded.repartition(shards, "shard").sortWithinPartitions("shard", "doc_id", "n", "frame")
     # Readers load a row group at a time, so groups are kept at a few blocks.
-    ordered.mapInArrow(pack, BLOCKS).write.mode("error").option("parquet.block.size", 8 * block_bytes).parquet(f"{folder}/blocks")
+    with _small_batches(spark):
+        ordered.mapInArrow(pack, BLOCKS).write.mode("error").option("parquet.block.size", 8 * block_bytes).parquet(f"{folder}/blocks")
 
 
 @lru_cache(maxsize=2)
