@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxframe.llm.wordencoder import WordEncoder, word_encoder
+from wxframe.sources.tables import work_dir
 
 BLOCKS = (
     "shard int, block int, first_doc bigint, last_doc bigint, doc_ids array<bigint>, offsets array<bigint>, starts array<bigint>, "
@@ -50,7 +51,7 @@ def _sample(docs: DataFrame, rows: int) -> list[str]:
 
 @contextmanager
 def _small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
-    """Hand Python workers at most ``rows`` rows at a time, which bounds the texts that each holds."""
+    """Hand Python workers at most ``rows`` rows at a time, which bounds the bytes that each holds."""
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(name)
     spark.conf.set(name, rows)
@@ -164,7 +165,8 @@ def store_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Read a store back: per document ``doc_id, start, n_tokens, ids_crc32``.
 
     ``start`` is the number of ids of all documents before it in the store, ``ids_crc32`` the
-    checksum of its ids as 32-bit little-endian integers.
+    checksum of its ids as 32-bit little-endian integers. The result is written to the shared
+    working folder first, as the store is read a few blocks at a time.
     """
     decode = _decoder(spark, folder)
     blocks = spark.read.parquet(f"{folder}/blocks")
@@ -190,7 +192,11 @@ def store_summary(spark: SparkSession, folder: str) -> DataFrame:
                 )
 
     columns = blocks.select("shard", "doc_ids", "offsets", "starts", "dictionary", "data")
-    return columns.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    summary = columns.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    stored = work_dir(spark, "token-summary") + "/documents"
+    with _small_batches(spark, 4):
+        summary.write.parquet(stored)
+    return spark.read.parquet(stored)
 
 
 def read_documents(spark: SparkSession, folder: str, doc_ids: list[int]) -> DataFrame:
