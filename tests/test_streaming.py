@@ -66,6 +66,20 @@ def test_observation_file_stream_restart(spark, tables, tmp_path):
     assert os.listdir(watch) == []
 
 
+def test_observation_file_batches_bounded_by_bytes(spark, tmp_path):
+    # Forty small station files made up for this test.
+    watch, out = tmp_path / "incoming", str(tmp_path / "out")
+    watch.mkdir()
+    cells = ["1", "2022-01-01T00:00:00", "10.5", "-20.25"] + [""] * 121
+    for i in range(40):
+        (watch / f"{i}.csv").write_text("\n".join([C.HEADER_LINE, ",".join(cells)]))
+    size = (watch / "0.csv").stat().st_size
+    SF.stream_observation_files(spark, str(watch), out, str(tmp_path / "ckpt"), max_bytes=20 * size)
+    assert [r.rows for r in SF.read_observation_files(spark, out).collect()] == [40]
+    assert len([f for f in os.listdir(out) if f.startswith("batch=")]) <= 3
+    assert os.listdir(watch) == []
+
+
 @pytest.mark.parametrize("scale", ["sf0.1", "odd"])
 def test_file_streams_equal_batch(spark, tables, scale, tmp_path):
     folder = tables(scale)

@@ -127,7 +127,8 @@ def read_archive_refresh(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_observation_files(spark: SparkSession, watch_dir: str, out_dir: str, checkpoint: str,
                              clean: str = "delete", archive_dir: str | None = None,
-                             trigger: dict | None = None, max_files: int | None = None) -> str:
+                             trigger: dict | None = None, max_files: int | None = None,
+                             max_bytes: int | None = None) -> str:
     """Fold station CSV files arriving in ``watch_dir`` into monthly totals per location.
 
     Files are read line by line with Spark's text source, so a large file splits across tasks.
@@ -138,6 +139,9 @@ def stream_observation_files(spark: SparkSession, watch_dir: str, out_dir: str,
     ``clean="delete"`` (or ``"archive"`` into ``archive_dir``) a file is retired only after the
     batch that read it has committed. Without a ``trigger`` the run takes what is there, and no
     file of it is left in ``watch_dir``.
+
+    A batch takes all files that wait, or up to ``max_files`` files or ``max_bytes`` of them. Every
+    batch merges the totals and costs some seconds, so many small files are best bounded by bytes.
     """
     out = out_dir.rstrip("/")
     totals = Snapshots(f"{out}/monthly", MONTHLY_STATE)
@@ -146,6 +150,8 @@ def stream_observation_files(spark: SparkSession, watch_dir: str, out_dir: str,
         reader = reader.option("sourceArchiveDir", archive_dir)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     lines = reader.load(watch_dir).select(
         F.col("_metadata.file_path").alias("file"),
         F.regexp_replace("value", "^" + C.BOM + r"|\r\z", "").alias("line"),
