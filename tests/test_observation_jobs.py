@@ -3,6 +3,8 @@
 import pytest
 
 from conftest import assert_same
+from wxframe import schema as S
+from wxframe.operators import quality
 from wxframe.plans import analyze as AN
 from wxframe.plans import observations as O
 from wxframe.plans import observations_sql as Q
@@ -53,3 +55,12 @@ def test_added_jobs(spark, tables, scale):
     rows = O.series_rows(spark, folder).collect()
     keys = [(r.lat, r.lon, r.ts) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_duplicates_compare_every_cell_in_a_short_row(spark):
+    # Rows made up for this test: NULL, empty and shifted cells differ, and so do blanks.
+    ends = [(None, "a"), (None, "a"), ("", "a"), ("a", None), ("a", ""), ("a", " "), ("12:1:a", None), ("1", "12:1:a"), (None, None), (None, None), (None, None)]
+    rows = [("s", "d", "1", "2", None, None, "r", *[None] * 116, *e) for e in ends]
+    found = quality.duplicate_reports(spark.createDataFrame(rows, S.OBSERVATION_SCHEMA))
+    assert sorted(tuple(r) for r in found.collect()) == [("s", "d", "r", 2), ("s", "d", "r", 3)]
+    assert "BackupName" not in found._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [")[1].split("]")[0]
