@@ -86,6 +86,14 @@ def test_history_fills_gaps_across_months(spark):
                    (4, "A", "1", "05-01", "05-02", 1), (5, "A", "1.0", "05-02", None, 1)]
 
 
+def test_history_orders_only_months_that_change(spark):
+    days = [("2020-01-%02d" % d, "A") for d in range(1, 31)] + [("2020-02-01", "A"), ("2020-02-02", "B"), ("2020-02-02", "B"), ("2020-02-03", "A")]
+    obs = observations(spark, [{"STATION": "s", "DATE": f"{d}T00:00:00", "NAME": n, "LATITUDE": "1"} for d, n in days])
+    history = climate.station_history(obs)
+    assert [(r.name, r.rows) for r in history.orderBy("version").collect()] == [("A", 31), ("B", 2), ("A", 1)]
+    assert "LeftSemi" in history._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_trend_ignores_season_gaps_and_level(spark):
     means = [("a", "b", f"{y}-{m:02}", 20 * math.sin(m) + (12 * y + m) * 0.01 + 1e6) for y in range(2010, 2020) for m in range(1, 13) if (y * m) % 5]
     means += [("c", "d", f"2020-{m:02}", float(m)) for m in range(1, 13)] + [("e", "f", "2020-01", None)]

@@ -57,15 +57,19 @@ def station_history(obs: DataFrame) -> DataFrame:
     """Dated versions of each station's name, coordinates and elevation.
 
     A version is a run of rows, in order of time, with the same four texts. A missing name or
-    elevation is that of the row before. Equal rows are counted together first. Runs are then
-    found within each station's months, spread over tasks, and joined up station by station from
-    the few runs that are left.
+    elevation is that of the row before. In most months a station's texts don't change, so such a
+    month is one run, found by counting. Only the rows of the other months are put in order; those
+    months are sent to every task, one small row each. The runs of the months are then joined up
+    station by station.
     """
     texts = ["name", "lat", "lon", "elevation"]
     rows = obs.select(
         "STATION", observed_at(S.DATE).alias("ts"), F.col("NAME").alias("name"), F.col(S.LATITUDE).alias("lat"),
         F.col(S.LONGITUDE).alias("lon"), F.col("ELEVATION").alias("elevation"),
-    ).groupBy("STATION", "ts", *texts).agg(F.count(F.lit(1)).alias("rows"))
+    ).withColumn("month", F.date_trunc("month", "ts"))
+    months = rows.groupBy("STATION", "month", *texts).agg(F.min("ts").alias("ts"), F.count(F.lit(1)).alias("rows"))
+    months = months.withColumn("kinds", F.count(F.lit(1)).over(Window.partitionBy("STATION", "month")))
+    steady = months.where("kinds = 1").withColumn("part", F.lit(1).cast("long"))
 
     def runs(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
         """Number the runs of equal texts, after filling names and elevations from earlier rows."""
@@ -76,9 +80,13 @@ def station_history(obs: DataFrame) -> DataFrame:
         changed = F.when(F.col("place") > 1, ~now.eqNullSafe(F.lag(now).over(by_place))).otherwise(F.lit(True))
         return filled.withColumn("run", F.sum(changed.cast("long")).over(by_place))
 
-    month = rows.withColumn("month", F.date_trunc("month", "ts"))
-    short = runs(month, ["STATION", "month"], ["ts", *texts]).groupBy("STATION", "month", "run", *texts)
+    mixed = months.where("kinds > 1").select(F.col("STATION").alias("of"), F.col("month").alias("in")).distinct()
+    inside = F.col("STATION").eqNullSafe(F.col("of")) & F.col("month").eqNullSafe(F.col("in"))
+    changing = rows.join(F.broadcast(mixed), inside, "left_semi")
+    changing = changing.groupBy("STATION", "month", "ts", *texts).agg(F.count(F.lit(1)).alias("rows"))
+    short = runs(changing, ["STATION", "month"], ["ts", *texts]).groupBy("STATION", "month", "run", *texts)
     short = short.agg(F.min("ts").alias("ts"), F.sum("rows").alias("rows")).withColumnRenamed("run", "part")
+    short = short.unionByName(steady.select(*short.columns))
     whole = runs(short, ["STATION"], ["month", "part"]).groupBy("STATION", F.col("run").alias("version"), *texts)
     versions = whole.agg(F.min("ts").alias("valid_from"), F.sum("rows").alias("rows"))
     following = F.lead("valid_from").over(Window.partitionBy("STATION").orderBy("version"))
