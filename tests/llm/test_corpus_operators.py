@@ -62,6 +62,16 @@ def test_two_stage_order_equals_plain_sort():
         assert got == sorted(range(len(raw)), key=lambda i: raw[i:])
 
 
+def test_copies_are_not_sorted_again(monkeypatch):
+    sizes, sort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: (sizes.append(len(keys[0])), sort(keys))[1])
+    text = bytes(random.Random(2).choices(range(97, 123), k=1000))
+    raw = (text + b"0" + text + b"1") * 5
+    got = suffixes.suffix_array(np.frombuffer(raw, np.uint8), 200)
+    assert len({raw[i : i + 200] for i in got.tolist()}) == 1 + sum(raw[a : a + 200] != raw[b : b + 200] for a, b in zip(got, got[1:]))
+    assert sum(sizes) < len(raw)
+
+
 def test_repeated_strings(docs, none, tmp_path):
     rows = [(i, (t or "").encode()) for i, t, *_ in invented()]
     seen = collections.Counter(t[a : a + 200] for _, t in rows for a in range(len(t) - 199))

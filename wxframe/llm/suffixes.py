@@ -32,8 +32,12 @@ def _sorted_directly(places: np.ndarray, words: np.ndarray, depth: int) -> np.nd
             break
         run = np.cumsum(~same[tied])
         keys = _at(words, places[tied] + at)
-        order = np.lexsort((keys, run))
-        places[tied], keys = places[tied][order], keys[order]
+        # Runs that go on alike, as copies do, are in order already.
+        mixed = np.zeros(run[-1] + 1, bool)
+        mixed[run[1:][(keys[1:] != keys[:-1]) & (run[1:] == run[:-1])]] = True
+        part = np.flatnonzero(mixed[run])
+        order = part[np.lexsort((keys[part], run[part]))]
+        places[tied[part]], keys[part] = places[tied[order]], keys[order]
         same[tied[1:]] &= keys[1:] == keys[:-1]
     return places
 
@@ -49,7 +53,7 @@ def suffix_array(block: np.ndarray, depth: int) -> np.ndarray:
     if not n:
         return np.empty(0, np.int64)
     change = np.concatenate([np.flatnonzero(block[1:] != block[:-1]), [n - 1]])
-    nearest = change[np.searchsorted(change, np.arange(n))]  # the last byte of the run of equal bytes
+    nearest = np.repeat(change, np.diff(change, prepend=-1))  # the last byte of the run of equal bytes
     rising = np.zeros(n, bool)
     inner = nearest < n - 1
     rising[inner] = block[nearest[inner]] < block[nearest[inner] + 1]
