@@ -1,6 +1,7 @@
 """Each corpus operator against a plain statement of its result, on small rows made up here."""
 
 import collections
+import itertools
 import os
 import random
 import re
@@ -23,6 +24,7 @@ from wxframe.llm import (
     tokencount,
     tokenstore,
     urlfilter,
+    wordencoder,
 )
 
 SCHEMA = "doc_id long, text string, source string, n_words string"  # n_words clashes with added columns
@@ -211,6 +213,21 @@ def test_token_files_round_trip(spark, docs, none, tmp_path):
     assert tokenstore.store_summary(spark, f"{tmp_path}/b").count() == 0
 
 
+def test_encoder_keeps_words_that_come_back():
+    encoder, learned = wordencoder.WordEncoder(open(tokenizer("word_bpe_49k.json")).read()), []
+
+    def learn(words):
+        learned.extend(words)
+        encoder.memo.update(dict.fromkeys(words, b"\0\0"))
+
+    encoder._learn = learn
+    words = ["".join(w) for w in itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=4)][:240_000]
+    halves = [" ".join(words[:120_000]), " ".join(words[120_000:])]
+    for text in halves * 2:
+        list(encoder.encode([text]))
+    assert len(learned) == len(words)
+
+
 def test_dictionary_sample_spreads_over_the_table(spark):
     docs = spark.range(0, 4000, 1, 8).selectExpr("id as doc_id", "concat(id, repeat(' x', 15000)) as text")
     texts = tokenstore._sample(docs, 100)

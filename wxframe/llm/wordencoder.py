@@ -29,7 +29,7 @@ class WordEncoder:
     Beyond ``limit`` words, those not met again since the last time are forgotten.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 100_000):
+    def __init__(self, tokenizer_json: str, limit: int = 200_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -55,9 +55,12 @@ class WordEncoder:
         """Put the ids of new words into the memo."""
         for at in range(0, len(words), 1000):
             part = words[at : at + 1000]
-            ids = np.array(self._ids(" ".join(part)), dtype=self.dtype)
+            text = " ".join(part)
+            ids = np.array(self._ids(text), dtype=self.dtype)
             cuts = np.concatenate(([0], np.flatnonzero(self.ends[ids]) + 1))
-            pieces = np.cumsum([0] + [len(p) for p in map(self.pattern.findall, part)])
+            # How many pieces end before the end of each word.
+            ends = np.array([m.end() for m in self.pattern.finditer(text)])
+            pieces = np.searchsorted(ends, np.cumsum([0] + [len(w) + 1 for w in part]))
             if pieces[-1] == len(cuts) - 1 and cuts[-1] == len(ids):
                 raw, at_byte = ids.tobytes(), (cuts[pieces] * self.dtype.itemsize).tolist()
                 self.memo.update(zip(part, (raw[a:b] for a, b in zip(at_byte, at_byte[1:]))))
@@ -87,13 +90,12 @@ class WordEncoder:
             column = pc.replace_substring_regex(column, LAST_MARK, r"\1 \2\3")
         split = pc.ascii_split_whitespace(column)
         coded = split.flatten().dictionary_encode()
-        words, at = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        words, at = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         if len(self.memo) > self.limit:
             self.earlier, self.memo = self.memo, {"": b""}
-        new = set(words) - self.memo.keys()
-        known = new & self.earlier.keys()
-        self.memo.update((w, self.earlier[w]) for w in known)
-        self._learn(list(new - known))
+        new = [w for w in words if w not in self.memo]
+        self.memo.update((w, self.earlier[w]) for w in new if w in self.earlier)
+        self._learn([w for w in new if w not in self.earlier])
         ids = joined(list(map(self.memo.__getitem__, words)), at, split.offsets.to_numpy(), self.dtype.itemsize)
         for i, own in enumerate(ids):
             yield np.array(self._ids(texts[i]), dtype=self.dtype).tobytes() if whole[i] else own
